@@ -1,0 +1,58 @@
+"""As-of lookup: for each query value, the least node value at or after it.
+
+Spark has no as-of join, and a range join would compare every query with
+every node.  ``successor`` instead sorts queries and nodes together inside
+fixed-width buckets and carries the nearest node backwards with a running
+``last(..., ignorenulls)`` window.  Queries left without a node in the rest of
+their bucket move to the start of the next bucket and are resolved one level
+up, against the least node of each bucket, with a wider bucket.  Each level
+works on at most one row per bucket of the level below, so no window
+partition grows with the data: a level-``k`` partition holds at most
+``widths[k] / widths[k-1]`` node rows plus its queries.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from marketloom.functions.times import floor_div
+
+# Bucket widths of the successive levels, in the unit of the values (here
+# microseconds): one second, one hour, then a single bucket for the rest.
+DEFAULT_WIDTHS = (1_000_000, 3_600_000_000, 1 << 62)
+
+
+def successor(queries: DataFrame, nodes: DataFrame, widths=DEFAULT_WIDTHS) -> DataFrame:
+    """``queries(q long)`` and ``nodes(n long)`` to ``(q, succ)``.
+
+    ``succ`` is the least ``n >= q``, NULL when there is none.  Queries are
+    taken as distinct values; all values must be non-negative and below the
+    last width.
+    """
+    width = widths[0]
+    qs = queries.select(F.col("q").alias("t"), F.lit(0).alias("kind")).distinct()
+    ns = nodes.select(F.col("n").alias("t"), F.lit(1).alias("kind"))
+    rows = qs.unionByName(ns).withColumn("b", floor_div(F.col("t"), width))
+    # Descending order puts a node before a query at the same value, so the
+    # running "last node seen" is the least node at or after the query.
+    w = (
+        Window.partitionBy("b")
+        .orderBy(F.col("t").desc(), F.col("kind").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    nearest = F.last(F.when(F.col("kind") == 1, F.col("t")), ignorenulls=True).over(w)
+    found = rows.withColumn("succ", nearest).where(F.col("kind") == 0).select(
+        F.col("t").alias("q"), "b", "succ"
+    )
+    if len(widths) == 1:
+        return found.select("q", "succ")
+    resolved = found.where(F.col("succ").isNotNull()).select("q", "succ")
+    pending = found.where(F.col("succ").isNull()).select(
+        "q", ((F.col("b") + F.lit(1)) * F.lit(width)).alias("q_next")
+    )
+    bucket_min = nodes.groupBy(floor_div(F.col("n"), width).alias("b")).agg(F.min("n").alias("n"))
+    deeper = successor(
+        pending.select(F.col("q_next").alias("q")), bucket_min.select("n"), widths[1:]
+    ).withColumnRenamed("q", "q_next")
+    return resolved.unionByName(pending.join(deeper, "q_next", "left").select("q", "succ"))
