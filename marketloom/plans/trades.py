@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators import flushes, trades
-from marketloom.operators.sinks import replace_partitions, write_table
+from marketloom.operators.sinks import write_table
 from marketloom.session import new_run_dir
 from marketloom.sources.tables import read_path, read_table
 from marketloom.sources.watchlist import drop_tracked, keep_tracked, watchlist
@@ -116,16 +116,22 @@ def replay_frames(spark: SparkSession, tables: str) -> DataFrame:
     return flushes.assign_flushes(trades.unique_frames(frames), boundaries)
 
 
+def replay_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Bars each flush of the replayed collector would write (not stored)."""
+    return flush_bars(replay_frames(spark, tables), _watch(spark, tables))
+
+
 def realtime_bars_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the landed feed in batch with the collector's 30-second flush rule.
 
-    Bars are written partitioned by flush number, so rerunning a flush
-    replaces exactly its own bars.
+    The bars are written, clustered by flush number, to a fresh folder that
+    a rerun replaces as a whole, so rerunning never duplicates a flush's
+    bars.  (The streaming job writes one partition per flush instead, since
+    there each micro-batch is a flush.)
     """
-    frames = replay_frames(spark, tables)
-    bars = flush_bars(frames, _watch(spark, tables))
+    bars = replay_bars(spark, tables)
     out = new_run_dir(spark, "realtime_bars_replay")
-    replace_partitions(bars, f"{out}/realtime_prices", ["push_count"])
+    write_table(bars.sortWithinPartitions("push_count"), f"{out}/realtime_prices")
     return read_path(spark, f"{out}/realtime_prices", "realtime_prices").select(*BAR_COLUMNS)
 
 
@@ -138,7 +144,7 @@ def flush_bars(frames_with_flush: DataFrame, watch: DataFrame) -> DataFrame:
 
 def late_trade_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Seconds that late trades split across several flushes."""
-    bars = realtime_bars_replay(spark, tables)
+    bars = replay_bars(spark, tables)
     agg = bars.groupBy("company", "seconds_timestamp").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("volume").alias("volume"),
