@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.times import day_start_epoch
-from marketloom.operators import candles, maintenance, prices
+from marketloom.operators import candles, catchup, maintenance, prices
 from marketloom.operators.sinks import write_table
 from marketloom.session import new_run_dir
 from marketloom.sources import requests
@@ -204,11 +204,42 @@ def daily_load_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_catchup_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """The processed table after running the daily load once per landed day, in order.
+
+    The final raw and processed tables are derived in one pass (see
+    ``operators.catchup``), equal to running the days one by one, and
+    written under the shared root with the day quarantine.
+    """
+    landed = _landed(spark, tables)
+    span = landed.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi")).first()
+    processed = read_table(spark, tables, "processed_daily_prices")
+    if span is None or span["lo"] is None:
+        return processed
+    latest = candles.classify(candles.latest_responses(landed))
+    lo = (span["lo"] - dt.date(1970, 1, 1)).days
+    hi = (span["hi"] - dt.date(1970, 1, 1)).days
+    final_raw, final_processed = catchup.replay_final_state(
+        read_table(spark, tables, "raw_daily_prices"),
+        processed,
+        candles.candle_values(latest),
+        _watch(spark, tables),
+        lo,
+        hi,
+    )
+    out = new_run_dir(spark, "daily_catchup_replay")
+    write_table(candles.quarantined(latest), f"{out}/candle_quarantine")
+    write_table(final_raw, f"{out}/raw_daily_prices")
+    write_table(final_processed, f"{out}/processed_daily_prices")
+    return read_path(spark, f"{out}/processed_daily_prices", "processed_daily_prices")
+
+
+def replay_days_in_order(spark: SparkSession, tables: str) -> DataFrame:
     """Run the daily load once per landed day, in order, each on the previous state.
 
     Each run's tables are written before the next run reads them, so a run
     that fails can be repeated from the last written state and a rerun of a
-    day leaves the same tables.
+    day leaves the same tables.  This costs one full rewrite of both tables
+    per day; ``daily_catchup_replay`` reaches the same final state in one pass.
     """
     landed = _landed(spark, tables)
     watch = _watch(spark, tables)
