@@ -37,7 +37,8 @@ from marketloom.functions.times import date_text, epoch_to_date
 from marketloom.operators.prices import PROCESSED_COLUMNS, SMALLEST_NORMAL, price_changes
 from marketloom.schemas import PRICE_COLUMNS
 
-VALUE = F.struct(*[F.col(x) for x in PRICE_COLUMNS])
+def _value() -> Column:
+    return F.struct(*[F.col(x) for x in PRICE_COLUMNS])
 
 
 def _day(ts: Column) -> Column:
@@ -46,8 +47,8 @@ def _day(ts: Column) -> Column:
 
 def _phase_stats(rows: DataFrame, flag: str, tag: str) -> list[Column]:
     mine = F.col(flag)
-    lo = F.min(F.when(mine, VALUE))
-    hi = F.max(F.when(mine, VALUE))
+    lo = F.min(F.when(mine, _value()))
+    hi = F.max(F.when(mine, _value()))
     n = F.count(F.when(mine, 1))
     return [lo.alias(f"{tag}_lo"), hi.alias(f"{tag}_hi"), n.alias(f"{tag}_n")]
 
