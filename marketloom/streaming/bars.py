@@ -29,7 +29,7 @@ from marketloom.operators import trades
 from marketloom.operators.sinks import replace_partitions
 from marketloom.schemas import FRAME_PAYLOAD, TRADE_FRAMES
 from marketloom.session import new_run_dir, use_utc
-from marketloom.sources.tables import read_path, read_table
+from marketloom.sources.tables import read_path, read_table, table_path
 from marketloom.sources.watchlist import keep_tracked, watchlist
 
 # The state function runs on executors; ship this module's code with it.
@@ -45,17 +45,34 @@ DEDUPE_HORIZON = "1 hour"
 def read_frames_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 1
 ) -> DataFrame:
-    """Frames landed as Parquet files in ``folder``, read as a stream with the
-    declared schema, oldest file first."""
+    """Frames landed as Parquet files under ``folder`` (sub-folders included),
+    read as a stream with the declared schema, oldest file first."""
     use_utc(spark)
     return (
         spark.readStream.schema(TRADE_FRAMES)
         .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files)
         .parquet(folder)
     )
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def landed_frames_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The ``trade_frames`` table of a tables folder as a stream, whether it is
+    stored as one Parquet file or as a folder of part files."""
+    path = table_path(tables, "trade_frames")
+    if _is_directory(spark, path):
+        return read_frames_stream(spark, path)
+    return read_frames_stream(spark, tables, "trade_frames.parquet")
+
+
 def _dedupe(frames: DataFrame) -> DataFrame:
     return frames.withWatermark("received_at", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(
         ["frame_seq"]
@@ -110,7 +127,7 @@ def run_second_bars_stream(
 def realtime_bars_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the landed feed into one-second bars and return the bar table."""
     out = new_run_dir(spark, "realtime_bars_stream")
-    frames = read_frames_stream(spark, tables, "trade_frames.parquet")
+    frames = landed_frames_stream(spark, tables)
     watch = watchlist(read_table(spark, tables, "symbols"))
     query = run_second_bars_stream(spark, frames, watch, out)
     query.awaitTermination()
@@ -237,7 +254,7 @@ def _minute_state(key, pdfs, state: GroupState):
 def realtime_minute_bars_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the landed feed into event-time minute bars and return the closed bars."""
     out = new_run_dir(spark, "realtime_minute_bars_stream")
-    frames = read_frames_stream(spark, tables, "trade_frames.parquet")
+    frames = landed_frames_stream(spark, tables)
     watch = watchlist(read_table(spark, tables, "symbols"))
     query = run_minute_bars_stream(spark, frames, watch, out)
     query.awaitTermination()
