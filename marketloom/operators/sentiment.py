@@ -47,20 +47,21 @@ def _is_first(arr: Column, x: Column, i: Column) -> Column:
     return ~F.exists(earlier, lambda z: z["atTime"] == x["atTime"])
 
 
-def _zero_mentions(tw: Column, rd: Column) -> Column:
+def _first_points(arr: Column) -> Column:
+    """The list without points whose atTime already occurred earlier in it."""
+    return F.filter(arr, lambda x, i: _is_first(arr, x, i))
+
+
+def _zero_mentions(tw_first: Column, rd_first: Column) -> Column:
     """Some atTime has first points in both lists with zero mentions in both.
 
-    Evaluated within the row, so the check needs no shuffle; its cost is
-    quadratic in the number of points of one response (hourly points, at most
-    a few dozen per source).
+    Evaluated within the row from the two de-duplicated lists, so the check
+    needs no shuffle; its cost is quadratic in the points of one response
+    (hourly points, a few dozen per source).
     """
     def rd_zero(x):
-        return F.exists(
-            F.filter(rd, lambda y, j: _is_first(rd, y, j)),
-            lambda y: (y["atTime"] == x["atTime"]) & (y["mention"] == F.lit(0)),
-        )
+        return F.exists(rd_first, lambda y: (y["atTime"] == x["atTime"]) & (y["mention"] == F.lit(0)))
 
-    tw_first = F.filter(tw, lambda x, i: _is_first(tw, x, i))
     return F.coalesce(
         F.exists(tw_first, lambda x: (x["mention"] == F.lit(0)) & rd_zero(x)), F.lit(False)
     )
@@ -72,6 +73,9 @@ def classify(responses: DataFrame) -> DataFrame:
     df = responses.withColumns(
         {"_keys": keys, "_body": F.from_json(F.col("payload"), SENTIMENT_PAYLOAD)}
     )
+    df = df.withColumns(
+        {"_tw1": _first_points(F.col("_body.twitter")), "_rd1": _first_points(F.col("_body.reddit"))}
+    )
     is_obj = F.col("_keys").isNotNull()
     tw, rd = F.col("_body.twitter"), F.col("_body.reddit")
     points_ok = F.coalesce(F.forall(tw, _point_ok), F.lit(False)) & F.coalesce(
@@ -84,7 +88,7 @@ def classify(responses: DataFrame) -> DataFrame:
         .when(~has_key(F.col("_keys"), "twitter"), F.lit("no_twitter"))
         .when(~F.col("_body.symbol").eqNullSafe(F.col("company")), F.lit("wrong_symbol"))
         .when(~points_ok, F.lit("bad_point"))
-        .when(_zero_mentions(tw, rd), F.lit("zero_mentions"))
+        .when(_zero_mentions(F.col("_tw1"), F.col("_rd1")), F.lit("zero_mentions"))
         .otherwise(F.lit("ok"))
     )
 
@@ -97,21 +101,31 @@ def classify(responses: DataFrame) -> DataFrame:
             "twitter_points": count(tw).cast("long"),
             "reddit_points": count(rd).cast("long"),
         }
-    ).drop("_keys")
+    ).drop("_keys", "_tw1", "_rd1")
 
 
-def flatten_points(classified: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per list element of both sources: ``keys``, source, pos and fields."""
-    parts = []
-    for source in SOURCES:
-        exploded = classified.select(
-            *keys,
-            F.lit(source).alias("source"),
-            F.posexplode(F.col(f"_body.{source}")).alias("pos", "p"),
-        )
-        parts.append(exploded)
-    points = parts[0].unionByName(parts[1])
-    return points.select(*keys, "source", "pos", *[F.col(f"p.{f}").alias(f) for f in POINT_FIELDS])
+def flatten_points(classified: DataFrame, keys: list[str], outcomes: list[str] | None = None) -> DataFrame:
+    """One row per list element of both sources: ``keys``, source, pos and fields.
+
+    Both lists are exploded by one generator, and only responses whose
+    outcome is in ``outcomes`` (all when None) contribute.  Guarding the
+    generator's input instead of filtering rows keeps the decoded payload
+    from being recomputed inside a pushed-down filter.
+    """
+    def tag(source: str):
+        return lambda p, i: F.struct(F.lit(source).alias("source"), i.alias("pos"), p.alias("p"))
+
+    tagged = [F.transform(F.coalesce(F.col(f"_body.{s}"), F.array()), tag(s)) for s in SOURCES]
+    both = F.concat(*tagged)
+    if outcomes is not None:
+        both = F.when(F.col("outcome").isin(*outcomes), both)
+    exploded = classified.select(*keys, F.explode(both).alias("e"))
+    return exploded.select(
+        *keys,
+        F.col("e.source").alias("source"),
+        F.col("e.pos").alias("pos"),
+        *[F.col(f"e.p.{f}").alias(f) for f in POINT_FIELDS],
+    )
 
 
 def first_points(points: DataFrame, keys: list[str]) -> DataFrame:
@@ -186,8 +200,8 @@ def latest_classified(landed: DataFrame) -> DataFrame:
 
 def usable_points(landed: DataFrame) -> DataFrame:
     """First points of the readable latest responses."""
-    readable = latest_classified(landed).where(F.col("outcome").isin(*READABLE))
-    return first_points(flatten_points(readable, ["company", "ds"]), ["company", "ds"])
+    points = flatten_points(latest_classified(landed), ["company", "ds"], READABLE)
+    return first_points(points, ["company", "ds"])
 
 
 def alignment(landed: DataFrame) -> DataFrame:
@@ -202,11 +216,15 @@ def alignment(landed: DataFrame) -> DataFrame:
     )
 
 
+def blend_accepted(classified: DataFrame) -> DataFrame:
+    """Blended rows of classified latest responses that pass every rule."""
+    points = flatten_points(classified, ["company", "ds"], ["ok"])
+    return blend(align(points, ["company", "ds"])).select(*BLEND_COLUMNS)
+
+
 def blended(landed: DataFrame) -> DataFrame:
     """Blended rows of the latest responses that pass every rule."""
-    accepted = latest_classified(landed).where(F.col("outcome") == F.lit("ok"))
-    points = flatten_points(accepted, ["company", "ds"])
-    return blend(align(points, ["company", "ds"])).select(*BLEND_COLUMNS)
+    return blend_accepted(latest_classified(landed))
 
 
 def response_audit(landed: DataFrame) -> DataFrame:

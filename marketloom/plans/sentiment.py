@@ -75,16 +75,20 @@ def sentiment_load(spark: SparkSession, tables: str) -> DataFrame:
     """
     landed = _landed(spark, tables)
     out = new_run_dir(spark, "sentiment_load")
-    latest = sentiment.latest_classified(landed)
-    write_table(
-        latest.where(F.col("outcome") != F.lit("ok")).select(
-            "company", "ds", "fetched_at", "payload", F.col("outcome").alias("reason")
-        ),
-        f"{out}/sentiment_quarantine",
-    )
-    new = blend_rows(landed)
-    table = maintenance.upsert_rows(_stored(spark, tables), new, STORED_KEY)
-    write_table(table, f"{out}/social_sentiments")
+    # One row per (company, ds): classified once, used by both writes.
+    latest = sentiment.latest_classified(landed).persist()
+    try:
+        write_table(
+            latest.where(F.col("outcome") != F.lit("ok")).select(
+                "company", "ds", "fetched_at", "payload", F.col("outcome").alias("reason")
+            ),
+            f"{out}/sentiment_quarantine",
+        )
+        new = sentiment.blend_accepted(latest).select(*sentiment.STORED_COLUMNS)
+        table = maintenance.upsert_rows(_stored(spark, tables), new, STORED_KEY)
+        write_table(table, f"{out}/social_sentiments")
+    finally:
+        latest.unpersist()
     return read_path(spark, f"{out}/social_sentiments", "social_sentiments")
 
 
