@@ -87,16 +87,20 @@ def flush_boundaries(frames: DataFrame, interval_us: int = FLUSH_INTERVAL_US) ->
 
     # Expand the chain from the first arrival: after the level-k step the set
     # holds next^m(first) for every m that is a multiple of 2^k below 2^rounds.
-    # Its size is bounded by the number of windows, so it is broadcast.
+    # Each level refers to the previous set once (every member yields itself
+    # and its jump), so the whole expansion is one plan and one job.  The set
+    # is bounded by the number of windows, so it is broadcast.
     chain = spark.createDataFrame([(lo, 0)], "v long, m long")
     for k in range(rounds - 1, -1, -1):
-        hop = (
+        hop = F.struct(F.col("j").alias("v"), (F.col("m") + F.lit(1 << k)).alias("m"))
+        chain = (
             _small(chain, windows)
-            .join(jumps[k], "v")
-            .where(F.col("j").isNotNull())
-            .select(F.col("j").alias("v"), (F.col("m") + F.lit(1 << k)).alias("m"))
+            .join(jumps[k], "v", "left")
+            .select(F.explode(F.array(F.struct("v", "m"), hop)).alias("e"))
+            .where(F.col("e.v").isNotNull())
+            .select("e.v", "e.m")
         )
-        chain = _persist(chain.unionByName(hop))
+    chain = _persist(chain)
 
     closing = (
         chain.where(F.col("m") >= 1)
