@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
@@ -18,15 +17,14 @@ log = logging.getLogger(__name__)
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet to ``path`` (replacing it) and return the row count.
 
-    The count is observed during the write itself, so it costs no extra pass.
+    The count is read back from the written files, whose footers carry it,
+    so it does not recompute ``df``.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = int(obs.get.get("rows", 0))
+    rows = df.sparkSession.read.parquet(path).count()
     log.info("wrote %d rows to %s", rows, path)
     return rows
 
@@ -39,12 +37,3 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def count_rows(df: DataFrame, label: str) -> DataFrame:
-    """Attach a logged row counter to ``df``; returns the observed DataFrame and
-    keeps the :class:`Observation` on it as ``df.observation``."""
-    obs = Observation(label)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.observation = obs
-    return observed
