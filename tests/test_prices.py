@@ -86,3 +86,19 @@ def test_weekly_candles_and_gaps(spark):
     assert (w.open, w.high, w.low, w.close, w.volume, w.sessions) == (10.0, 15.0, 8.0, 9.0, 175.0, 3)
     gaps = {(r.date.isoformat(), r.missing_weekdays) for r in prices.candle_gaps(spark, tables).collect()}
     assert gaps == {("2024-01-10", 1), ("2024-01-12", 1), ("2024-01-16", 1)}
+
+
+def test_correlation_blocks_agree_with_one_block(spark, tables):
+    from pyspark.sql import functions as F
+
+    from marketloom.operators import correlation, prices as price_ops
+    from marketloom.sources.tables import read_table
+
+    rets = price_ops.with_returns(price_ops.kept_prices(read_table(spark, tables, "raw_daily_prices")))
+    rets = rets.where(F.col("ret").isNotNull()).select("company", "timestamp", "ret")
+    one = {(r.company_a, r.company_b): (r.sessions, r.corr) for r in correlation.pairwise_correlation(rets, 60).collect()}
+    many = {(r.company_a, r.company_b): (r.sessions, r.corr) for r in correlation.pairwise_correlation(rets, 60, block=2).collect()}
+    assert one.keys() == many.keys() and len(one) >= 10
+    for k, (n, c) in one.items():
+        assert many[k][0] == n
+        assert (c is None and many[k][1] is None) or abs(c - many[k][1]) <= 1e-9
