@@ -14,17 +14,21 @@ from pyspark.sql import DataFrame
 log = logging.getLogger(__name__)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as Parquet to ``path`` (replacing it) and return the row count.
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, count: bool = False
+) -> int | None:
+    """Write ``df`` as Parquet to ``path`` (replacing it).
 
-    The count is read back from the written files, whose footers carry it,
-    so it does not recompute ``df``.
+    With ``count``, the row count is read back from the written files, whose
+    footers carry it, so ``df`` is not recomputed; it is logged and returned.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = df.sparkSession.read.parquet(path).count()
+    if not count:
+        return None
+    rows = df.sparkSession.read.schema(df.schema).parquet(path).count()
     log.info("wrote %d rows to %s", rows, path)
     return rows
 

@@ -74,11 +74,10 @@ def missing_candle_responses(spark: SparkSession, tables: str) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Locations and stage counts of one daily price load."""
+    """Locations of the tables written by one daily price load."""
 
     raw_path: str
     processed_path: str
-    counts: dict
 
 
 def _load_stages(landed: DataFrame, raw: DataFrame, processed: DataFrame, watch: DataFrame, days: DataFrame):
@@ -119,22 +118,19 @@ def run_daily_load(
     """
     days = _range_days(landed) if days is None else days
     _, _, rejected, _, new_raw = _load_stages(landed, raw, processed, watch, days)
-    counts = {}
-    counts["rejected"] = write_table(rejected, f"{out_dir}/candle_quarantine")
+    write_table(rejected, f"{out_dir}/candle_quarantine")
     raw_path = f"{out_dir}/raw_daily_prices"
-    counts["raw_written"] = write_table(new_raw, raw_path)
+    write_table(new_raw, raw_path)
     stored_raw = read_path(spark, raw_path, "raw_daily_prices")
-    counts["raw_quarantined"] = write_table(
+    write_table(
         prices.raw_row_status(stored_raw).where(F.col("reason").isNotNull()),
         f"{out_dir}/raw_quarantine",
     )
     fresh = prices.price_changes(prices.kept_prices(stored_raw), on_missing="tiny")
     processed_path = f"{out_dir}/processed_daily_prices"
-    counts["processed_written"] = write_table(
-        maintenance.replace_rows(processed, fresh, match="cross"), processed_path
-    )
-    log.info("daily price load counts: %s", counts)
-    return LoadResult(raw_path, processed_path, counts)
+    write_table(maintenance.replace_rows(processed, fresh, match="cross"), processed_path)
+    log.info("daily price load written to %s", out_dir)
+    return LoadResult(raw_path, processed_path)
 
 
 def raw_price_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -145,9 +141,9 @@ def raw_price_ingest(spark: SparkSession, tables: str) -> DataFrame:
     watch = _watch(spark, tables)
     latest, _, rejected, _, new_raw = _load_stages(landed, raw, processed, watch, _range_days(landed))
     out = new_run_dir(spark, "raw_price_ingest")
-    read_rows = write_table(latest.select("company", "ds", "outcome"), f"{out}/latest_outcomes")
-    rejected_rows = write_table(rejected, f"{out}/candle_quarantine")
-    written = write_table(new_raw, f"{out}/raw_daily_prices")
+    read_rows = write_table(latest.select("company", "ds", "outcome"), f"{out}/latest_outcomes", count=True)
+    rejected_rows = write_table(rejected, f"{out}/candle_quarantine", count=True)
+    written = write_table(new_raw, f"{out}/raw_daily_prices", count=True)
     log.info("raw ingest: %d responses read, %d quarantined, %d rows written", read_rows, rejected_rows, written)
     return read_path(spark, f"{out}/raw_daily_prices", "raw_daily_prices")
 
