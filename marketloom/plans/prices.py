@@ -46,6 +46,16 @@ def daily_price_changes_null_mode(spark: SparkSession, tables: str) -> DataFrame
     return prices.price_changes(_kept(spark, tables), on_missing="null")
 
 
+def session_returns(spark: SparkSession, tables: str) -> DataFrame:
+    """Close-to-close simple and log returns of every kept session per company.
+
+    ``ret = c / prev_c - 1`` (NULL for a company's first session or a zero
+    previous close) and ``log_ret = ln(c / prev_c)`` where both closes are
+    positive; the return table that the risk and correlation jobs build on.
+    """
+    return _returns(spark, tables).select("company", "date", "c", "prev_c", "ret", "log_ret")
+
+
 def daily_top_movers(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Ten largest absolute close-to-close moves of each session date."""
     return prices.top_movers(_returns(spark, tables), k)

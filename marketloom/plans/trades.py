@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.times import epoch_to_date, millis_to_seconds
 from marketloom.operators import flushes, trades
 from marketloom.operators.sinks import write_table
 from marketloom.session import new_run_dir
@@ -94,6 +95,22 @@ def untracked_trades(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def daily_feed_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per tracked company and UTC day of exchange time: trades, volume, VWAP,
+    time range and the exact number of active seconds."""
+    ticks = _tracked_ticks(spark, tables).withColumn(
+        "day", epoch_to_date(millis_to_seconds(F.col("t_ms")))
+    )
+    return ticks.groupBy("company", "day").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.sum("volume").alias("volume"),
+        F.try_divide(F.sum(F.col("price") * F.col("volume")), F.sum("volume")).alias("vwap"),
+        F.min("t_ms").alias("first_ms"),
+        F.max("t_ms").alias("last_ms"),
+        F.count_distinct("seconds_timestamp").alias("active_seconds"),
+    )
+
+
 def trade_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile trade size per tracked company."""
     return trades.size_quantiles(_tracked_ticks(spark, tables))
