@@ -216,7 +216,13 @@ def _minute_state(key, pdfs, state: GroupState):
         return
     pdf = pd.concat(parts)
     watermark = state.getCurrentWatermarkMs()
-    if not state.exists and end_ms <= watermark:
+    if end_ms <= watermark:
+        # The watermark has passed this minute: its bar is closed (emitted now
+        # if its timeout has not fired yet) and these trades are late.
+        if state.exists:
+            (_, _, _, o, h, lo, _, _, _, c, v, n) = state.get
+            state.remove()
+            yield pd.DataFrame([[company, minute, o, h, lo, c, v, n, "bar", None, None]], columns=cols)
         late = pd.DataFrame(
             {
                 "company": company,

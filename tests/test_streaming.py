@@ -82,3 +82,32 @@ def test_stream_of_landed_table_matches_batch_bars(spark, tables):
     left = sorted((r.company, r.seconds_timestamp, r.price, round(r.volume, 6)) for r in streamed.collect())
     right = sorted((r.company, r.seconds_timestamp, r.price, round(r.volume, 6)) for r in batch.collect())
     assert left == right
+
+
+def test_minute_stream_closes_minutes_and_sets_late_trades_aside(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="minutes-")
+    watch = spark.createDataFrame([("A",)], "company string")
+    m0 = 1748858400000  # 2025-06-02 10:00:00 UTC in epoch ms
+
+    def at(seconds):
+        return T0 + dt.timedelta(seconds=seconds)
+
+    first = [
+        (1, at(5), frame(("A", 10.0, m0 + 5_000, 1.0))),
+        (2, at(20), frame(("A", 12.0, m0 + 20_000, 2.0), ("A", 9.0, m0 + 15_000, 1.0))),
+        (3, at(50), frame(("A", 11.0, m0 + 50_000, 3.0))),
+    ]
+    second = [(4, at(300), frame(("A", 20.0, m0 + 300_000, 1.0)))]
+    third = [(5, at(360), frame(("A", 99.0, m0 + 30_000, 7.0), ("A", 21.0, m0 + 360_000, 1.0)))]
+    for i, rows in enumerate([first, second, third]):
+        _land(spark, f"{landing}/in", rows, f"part-{i}")
+    q = bars.run_minute_bars_stream(spark, bars.read_frames_stream(spark, f"{landing}/in"), watch, out)
+    q.awaitTermination()
+    closed = {r.minute: r for r in spark.read.parquet(f"{out}/minute_bars").collect()}
+    bar = closed[m0 // 1000]
+    # Exchange-time order: open is the 5 s trade, close the 50 s trade, even
+    # though the 15 s trade arrived after the 20 s one.
+    assert (bar.open, bar.high, bar.low, bar.close, bar.volume, bar.trades) == (10.0, 12.0, 9.0, 11.0, 7.0, 4)
+    late = [(r.minute, r.price, r.volume) for r in spark.read.parquet(f"{out}/late_trades").collect()]
+    assert late == [(m0 // 1000, 99.0, 7.0)]
