@@ -107,6 +107,7 @@ def run_daily_load(
     watch: DataFrame,
     out_dir: str,
     days: DataFrame | None = None,
+    on_error: str = "quarantine",
 ) -> LoadResult:
     """Load landed candle responses into the raw table and refresh changes.
 
@@ -114,10 +115,13 @@ def run_daily_load(
     by default every day from the least to the greatest landed ``ds``.
     Writes ``raw_daily_prices``, ``processed_daily_prices`` and the two
     quarantine tables under ``out_dir``.  Reruns give the same tables, and
-    an empty landing changes nothing.
+    an empty landing changes nothing.  With ``on_error='raise'`` a rejected
+    response fails the load before any table is written, as one bad company
+    failed the whole day's batch in the original tasks.
     """
     days = _range_days(landed) if days is None else days
     _, _, rejected, _, new_raw = _load_stages(landed, raw, processed, watch, days)
+    _check_rejections(rejected, on_error)
     write_table(rejected, f"{out_dir}/candle_quarantine")
     raw_path = f"{out_dir}/raw_daily_prices"
     write_table(new_raw, raw_path)
@@ -133,6 +137,16 @@ def run_daily_load(
     return LoadResult(raw_path, processed_path)
 
 
+def _check_rejections(rejected: DataFrame, on_error: str) -> None:
+    if on_error == "quarantine":
+        return
+    if on_error != "raise":
+        raise ValueError(f"unknown on_error mode: {on_error!r}")
+    bad = rejected.select("company", "ds", "reason").limit(5).collect()
+    if bad:
+        raise ValueError(f"rejected landed responses, for example: {[tuple(r) for r in bad]}")
+
+
 def raw_price_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Clear the landed range's days of tracked companies from raw and append the candles."""
     landed = _landed(spark, tables)
@@ -148,7 +162,7 @@ def raw_price_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return read_path(spark, f"{out}/raw_daily_prices", "raw_daily_prices")
 
 
-def daily_price_load(spark: SparkSession, tables: str) -> DataFrame:
+def daily_price_load(spark: SparkSession, tables: str, on_error: str = "quarantine") -> DataFrame:
     """Load the landed candle range, then recompute changes and replace processed rows."""
     result = run_daily_load(
         spark,
@@ -157,6 +171,7 @@ def daily_price_load(spark: SparkSession, tables: str) -> DataFrame:
         read_table(spark, tables, "processed_daily_prices"),
         _watch(spark, tables),
         new_run_dir(spark, "daily_price_load"),
+        on_error=on_error,
     )
     return read_path(spark, result.processed_path, "processed_daily_prices")
 

@@ -65,19 +65,26 @@ def blend_rows(landed: DataFrame) -> DataFrame:
     return sentiment.blended(landed).select(*sentiment.STORED_COLUMNS)
 
 
-def sentiment_load(spark: SparkSession, tables: str) -> DataFrame:
+def sentiment_load(spark: SparkSession, tables: str, on_error: str = "quarantine") -> DataFrame:
     """Validate, blend and upsert landed sentiment into the stored table.
 
-    Rejected responses go to a quarantine table with their reason; the new
+    Rejected responses go to a quarantine table with their reason (or, with
+    ``on_error='raise'``, fail the load before anything is written); the new
     stored table replaces every stored row whose (company, minute) the new
     rows cover, so a rerun adds no duplicates and an empty landing changes
     nothing.
     """
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError(f"unknown on_error mode: {on_error!r}")
     landed = _landed(spark, tables)
     out = new_run_dir(spark, "sentiment_load")
     # One row per (company, ds): classified once, used by both writes.
     latest = sentiment.latest_classified(landed).persist()
     try:
+        if on_error == "raise":
+            bad = latest.where(F.col("outcome") != F.lit("ok")).select("company", "ds", "outcome").limit(5).collect()
+            if bad:
+                raise ValueError(f"rejected landed responses, for example: {[tuple(r) for r in bad]}")
         write_table(
             latest.where(F.col("outcome") != F.lit("ok")).select(
                 "company", "ds", "fetched_at", "payload", F.col("outcome").alias("reason")

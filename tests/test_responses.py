@@ -156,3 +156,21 @@ def test_sentiment_load_is_idempotent(spark):
     assert len(once) == 2 and (40 in [r[2] for r in once])
     again = make_tables(spark, sentiment_responses=_landed(payload, ds=day("2022-11-09")), social_sentiments=once)
     assert sorted(map(tuple, sentiment.sentiment_load(spark, again).collect())) == once
+
+
+def test_raise_mode_fails_on_a_rejected_response(spark):
+    tables = make_tables(
+        spark,
+        candle_responses=_landed(candle(11, 10, 9, 12, 500), company="AAPL")
+        + _landed('{"s":"error"}', company="MSFT"),
+        raw_daily_prices=[],
+        processed_daily_prices=[],
+        symbols=symbols("AAPL", "MSFT"),
+        sentiment_responses=_landed("not json"),
+        social_sentiments=[],
+    )
+    with pytest.raises(ValueError):
+        candles.daily_price_load(spark, tables, on_error="raise")
+    with pytest.raises(ValueError):
+        sentiment.sentiment_load(spark, tables, on_error="raise")
+    assert candles.daily_price_load(spark, tables).count() == 1
