@@ -152,9 +152,12 @@ def run_minute_bars_stream(
 
     The watermark is taken on arrival time (``received_at``) with the
     lateness allowance as its delay; it also bounds the frame de-duplication
-    state.  State is one partial bar per (company, minute).  Closed bars go
-    to ``out_dir/minute_bars`` and trades that arrive after their minute was
-    closed to ``out_dir/late_trades``, both partitioned by batch.
+    state.  State is kept per company: the partial bars of its open minutes
+    (those the watermark has not passed, a handful at any time).  One state
+    call per company and micro-batch merges the batch's trades with a
+    vectorised group-by.  Closed bars go to ``out_dir/minute_bars`` and trades
+    that arrive after their minute was closed to ``out_dir/late_trades``, both
+    partitioned by batch.
     """
     deduped = frames.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(
         ["frame_seq"]
@@ -163,8 +166,8 @@ def run_minute_bars_stream(
     keyed = ticks.withColumn("minute", trades.millis_to_minute(F.col("t_ms"))).select(
         "company", "minute", "frame_seq", "pos", "t_ms", "price", "volume", "received_at"
     )
-    out = keyed.groupBy("company", "minute").applyInPandasWithState(
-        _minute_state,
+    out = keyed.groupBy("company").applyInPandasWithState(
+        _company_minutes,
         MINUTE_BAR_SCHEMA,
         MINUTE_STATE_SCHEMA,
         "append",
@@ -194,67 +197,96 @@ def run_minute_bars_stream(
 
 
 MINUTE_STATE_SCHEMA = (
-    "open_t long, open_seq long, open_pos long, open double, high double, low double, "
-    "close_t long, close_seq long, close_pos long, close double, volume double, trades long"
+    "minute array<bigint>, open_t array<bigint>, open_seq array<bigint>, open_pos array<bigint>, "
+    "open array<double>, high array<double>, low array<double>, close_t array<bigint>, "
+    "close_seq array<bigint>, close_pos array<bigint>, close array<double>, volume array<double>, "
+    "trades array<bigint>"
 )
 
+_STATE_FIELDS = [
+    "minute", "open_t", "open_seq", "open_pos", "open", "high", "low",
+    "close_t", "close_seq", "close_pos", "close", "volume", "trades",
+]
+_OUT_COLS = ["company", "minute", "open", "high", "low", "close", "volume", "trades", "kind", "t_ms", "price"]
 
-def _minute_state(key, pdfs, state: GroupState):
-    """Partial bar of one (company, minute) until the watermark passes the minute."""
+
+def _company_minutes(key, pdfs, state: GroupState):
+    """Open minute bars of one company until the watermark passes each minute."""
     import pandas as pd
 
-    company, minute = key
-    end_ms = (int(minute) + 60) * 1000
-    cols = ["company", "minute", "open", "high", "low", "close", "volume", "trades", "kind", "t_ms", "price"]
-    if state.hasTimedOut:
-        (_, _, _, o, h, lo, _, _, _, c, v, n) = state.get
-        state.remove()
-        yield pd.DataFrame([[company, minute, o, h, lo, c, v, n, "bar", None, None]], columns=cols)
-        return
-    parts = [p for p in pdfs if len(p)]
-    if not parts:
-        return
-    pdf = pd.concat(parts)
+    (company,) = key
     watermark = state.getCurrentWatermarkMs()
-    if end_ms <= watermark:
-        # The watermark has passed this minute: its bar is closed (emitted now
-        # if its timeout has not fired yet) and these trades are late.
-        if state.exists:
-            (_, _, _, o, h, lo, _, _, _, c, v, n) = state.get
-            state.remove()
-            yield pd.DataFrame([[company, minute, o, h, lo, c, v, n, "bar", None, None]], columns=cols)
-        late = pd.DataFrame(
+    cur = pd.DataFrame(dict(zip(_STATE_FIELDS, state.get))) if state.exists else pd.DataFrame(columns=_STATE_FIELDS)
+    parts = [] if state.hasTimedOut else [p for p in pdfs if len(p)]
+    out = []
+    if parts:
+        pdf = pd.concat(parts)
+        ends = (pdf["minute"].astype("int64") + 60) * 1000
+        late = pdf[ends <= watermark]
+        if len(late):
+            out.append(
+                pd.DataFrame(
+                    {
+                        "company": company,
+                        "minute": late["minute"].astype("int64").to_numpy(),
+                        "volume": late["volume"].astype(float).to_numpy(),
+                        "kind": "late",
+                        "t_ms": late["t_ms"].astype("int64").to_numpy(),
+                        "price": late["price"].astype(float).to_numpy(),
+                    }
+                )
+            )
+        live = pdf[ends > watermark].sort_values(["t_ms", "frame_seq", "pos"])
+        if len(live):
+            g = live.groupby("minute", sort=False)
+            first, last = g.head(1).set_index("minute"), g.tail(1).set_index("minute")
+            new = pd.DataFrame(
+                {
+                    "open_t": first["t_ms"], "open_seq": first["frame_seq"], "open_pos": first["pos"],
+                    "open": first["price"], "high": g["price"].max(), "low": g["price"].min(),
+                    "close_t": last["t_ms"], "close_seq": last["frame_seq"], "close_pos": last["pos"],
+                    "close": last["price"], "volume": g["volume"].sum(), "trades": g["price"].size(),
+                }
+            ).reset_index()
+            cur = _merge_minutes(cur, new)
+    if len(cur):
+        closing = (cur["minute"].astype("int64") + 60) * 1000 <= watermark
+        done, cur = cur[closing], cur[~closing]
+        if len(done):
+            out.append(done.assign(company=company, kind="bar", t_ms=None, price=None))
+    if len(cur):
+        state.update(tuple(cur[f].tolist() for f in _STATE_FIELDS))
+        next_end = int((cur["minute"].astype("int64").min() + 60) * 1000)
+        state.setTimeoutTimestamp(max(next_end, watermark + 1))
+    elif state.exists:
+        state.remove()
+    for part in out:
+        for col in _OUT_COLS:
+            if col not in part:
+                part[col] = None
+        yield part[_OUT_COLS]
+
+
+def _merge_minutes(cur, new):
+    """Combine stored partial bars with a batch's partial bars, minute by minute."""
+    import pandas as pd
+
+    if not len(cur):
+        return new[_STATE_FIELDS]
+    both = pd.concat([cur[_STATE_FIELDS], new[_STATE_FIELDS]], ignore_index=True)
+    rows = []
+    for minute, g in both.groupby("minute", sort=False):
+        o = g.sort_values(["open_t", "open_seq", "open_pos"]).iloc[0]
+        c = g.sort_values(["close_t", "close_seq", "close_pos"]).iloc[-1]
+        rows.append(
             {
-                "company": company,
-                "minute": minute,
-                "volume": pdf["volume"].astype(float).to_numpy(),
-                "kind": "late",
-                "t_ms": pdf["t_ms"].astype("int64").to_numpy(),
-                "price": pdf["price"].astype(float).to_numpy(),
+                "minute": minute, "open_t": o.open_t, "open_seq": o.open_seq, "open_pos": o.open_pos,
+                "open": o.open, "high": g["high"].max(), "low": g["low"].min(),
+                "close_t": c.close_t, "close_seq": c.close_seq, "close_pos": c.close_pos, "close": c.close,
+                "volume": g["volume"].sum(), "trades": g["trades"].sum(),
             }
         )
-        for col in ["open", "high", "low", "close", "trades"]:
-            late[col] = None
-        yield late[cols]
-        return
-    pdf = pdf.sort_values(["t_ms", "frame_seq", "pos"])
-    first, last = pdf.iloc[0], pdf.iloc[-1]
-    open_key = (int(first.t_ms), int(first.frame_seq), int(first.pos))
-    close_key = (int(last.t_ms), int(last.frame_seq), int(last.pos))
-    o, c = float(first.price), float(last.price)
-    h, lo = float(pdf.price.max()), float(pdf.price.min())
-    v, n = float(pdf.volume.sum()), int(len(pdf))
-    if state.exists:
-        old = state.get
-        if tuple(old[0:3]) < open_key:
-            open_key, o = tuple(old[0:3]), old[3]
-        if tuple(old[6:9]) > close_key:
-            close_key, c = tuple(old[6:9]), old[9]
-        h, lo = max(h, old[4]), min(lo, old[5])
-        v, n = v + old[10], n + old[11]
-    state.update((*open_key, o, h, lo, *close_key, c, v, n))
-    state.setTimeoutTimestamp(max(end_ms, watermark + 1))
-    yield from ()
+    return pd.DataFrame(rows, columns=_STATE_FIELDS)
 
 
 def realtime_minute_bars_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -264,4 +296,11 @@ def realtime_minute_bars_stream(spark: SparkSession, tables: str) -> DataFrame:
     watch = watchlist(read_table(spark, tables, "symbols"))
     query = run_minute_bars_stream(spark, frames, watch, out)
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/minute_bars").drop("batch")
+    return spark.read.schema(CLOSED_MINUTE_SCHEMA).parquet(f"{out}/minute_bars").drop("batch")
+
+
+CLOSED_MINUTE_SCHEMA = (
+    "company string, minute bigint, open double, high double, low double, close double, "
+    "volume double, trades bigint, batch bigint"
+)
+LATE_TRADE_SCHEMA = "company string, minute bigint, t_ms bigint, price double, volume double, batch bigint"
