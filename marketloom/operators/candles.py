@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.decode import first_element_decimal, has_key, object_keys
+from marketloom.functions.decode import first_element_decimal, object_keys
 from marketloom.functions.times import day_start_epoch
 from marketloom.schemas import CANDLE_PAYLOAD, PRICE_COLUMNS
 
@@ -144,5 +144,4 @@ __all__ = [
     "candle_rows",
     "response_audit",
     "revisions",
-    "has_key",
 ]
