@@ -13,8 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import line_dedup, near_duplicates, quality
+from marketloom.llm import line_dedup, near_duplicates, packing, quality, token_files
 from marketloom.llm.storage import read_table
+from marketloom.session import new_run_dir
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +48,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The text is measured and not needed again.
     measured = quality.judge_documents(docs)
     return measured.select("doc_id", *(f"__quality.{m}" for m in quality.MEASURES), F.col("__kept").alias("kept"))
+
+
+def documents_from_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as seekable token files and say what each document reads back as."""
+    folder = new_run_dir(spark, "token-files")
+    docs = read_table(spark, tables_dir, "documents")
+    manifest = token_files.write_token_files(docs, folder, tokenizer_path("byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, manifest, folder).withColumnRenamed("id", "doc_id")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 2048 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
