@@ -8,15 +8,23 @@ compared between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import line_dedup, near_duplicates, packing, quality, token_files
+from marketloom.llm import byte_pair_encoding, html_text, line_dedup, near_duplicates, packing, quality, token_files
+from marketloom.llm import vector_search
 from marketloom.llm.storage import read_table
 from marketloom.session import new_run_dir
 
+#: How the multilingual vocabulary splits a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+DOCS_AT_ONCE = 500
+
 
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names on every machine."""
@@ -62,3 +70,49 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's pieces in training sequences of 2048 tokens."""
     docs = read_table(spark, tables_dir, "documents")
     return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by inner product in steps of 1/256."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    stepped = F.transform("embedding", lambda x: _floor(256 * x.cast("double")))
+    asked = vectors.select("vec_id", stepped.alias("stepped"))
+    return vector_search.nearest_vectors(asked, F.col("vec_id") % 50 == 0, 5, "vec_id", "stepped")
+
+
+def _floor(x: Column) -> Column:
+    """The floor as a double, also of numbers that no long holds."""
+    return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document and decode its ids again; the digests of both."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = byte_pair_encoding.byte_pair_codec(ranks, WORDS)
+        for batch in batches:
+            for i in range(0, len(batch), DOCS_AT_ONCE):
+                some = batch.iloc[i : i + DOCS_AT_ONCE]
+                ids = codec.encode(some["text"])
+                yield pd.DataFrame(
+                    {
+                        "doc_id": some["doc_id"],
+                        "n_tokens": [len(x) for x in ids],
+                        "ids_sha256": [_sha256(",".join(map(str, x.tolist())).encode()) for x in ids],
+                        "decoded_sha256": [_sha256(x) for x in codec.decode(ids)],
+                    }
+                )
+
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return docs.mapInPandas(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _sha256(content: bytes) -> str:
+    return hashlib.sha256(content).hexdigest()
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
