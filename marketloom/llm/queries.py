@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm import byte_pair_encoding, html_text, line_dedup, near_duplicates, packing, quality, token_files
-from marketloom.llm import vector_search
+from marketloom.llm import toxicity, vector_search
 from marketloom.llm.storage import read_table
 from marketloom.session import new_run_dir
 
@@ -116,3 +116,22 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def in_test_split(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label is kept back to test models on: a fixed quarter by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The toxicity model of the labels outside the test split."""
+    return toxicity.fit_on_labels(docs, labels.where(~in_test_split()))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, and whether it is called toxic."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_texts(docs, toxicity_model(docs, read_table(spark, tables_dir, "labels")))
+    return scored.select(
+        "doc_id", in_test_split().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
