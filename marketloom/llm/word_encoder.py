@@ -10,9 +10,9 @@ from collections.abc import Sequence
 import numpy as np
 
 #: Words whose ids are remembered at a time; they are forgotten together.
-REMEMBERED_WORDS = 400_000
-#: White space that may form one token with its neighbours.
-MEETING_SPACES = re.compile(r"\s\s")
+REMEMBERED_WORDS = 1_000_000
+#: A word as it follows a space, or as it follows a line end that it begins with.
+WORD = re.compile(r"\n?\S+")
 
 
 class WordEncoder:
@@ -30,34 +30,46 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        self._first: dict[str, bytes] = {}
-        self._spaced: dict[str, bytes] = {}
-        self._line_end = self._encode(["\n"])[0]
+        space, line_end = self._encode([" ", "\n"])
+        #: Ids by word: a word after a line end starts with it, any other follows a space.
+        #: None for what is no single word: white space that may form one token with its neighbours.
+        self._known: dict[str, bytes | None] = {}
+        self._line_end_size = line_end.nbytes
+        marks = tuple(self._tokenizer.id_to_token(int(i[0]))[0] for i in (space, line_end))
+        self._opens_word = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        for token, i in self._tokenizer.get_vocab().items():
+            self._opens_word[i] = token.startswith(marks)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; null counts as empty."""
-        texts = [t or "" for t in texts]
-        whole = [i for i, t in enumerate(texts) if MEETING_SPACES.search(t)]
-        out = dict(zip(whole, self._encode([texts[i] for i in whole])))
-        split = {i: [line.split(" ") for line in t.split("\n")] for i, t in enumerate(texts) if i not in out}
-        if len(self._first) + len(self._spaced) > REMEMBERED_WORDS:
-            self._first, self._spaced = {}, {}
-        self._learn(self._first, {words[0] for lines in split.values() for words in lines}, "")
-        self._learn(self._spaced, {w for lines in split.values() for words in lines for w in words[1:]}, " ")
-        spaced = self._spaced.__getitem__
-        for i, lines in split.items():
-            out[i] = self._line_end.join(
-                [self._first[words[0]] + b"".join(map(spaced, words[1:])) for words in lines]
-            )
-        return [out[i] for i in range(len(texts))]
+        # The line end put before a text makes its first word like that of any line.
+        split = [("\n" + (t or "")).replace("\n", " \n").split(" ")[1:] for t in texts]
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = {}
+        self._learn(set().union(*split) - self._known.keys())
+        known, out = self._known.__getitem__, []
+        for text, words in zip(texts, split):
+            try:
+                out.append(b"".join(map(known, words))[self._line_end_size :])
+            except TypeError:
+                out.append(self._encode([text or ""])[0].tobytes())
+        return out
 
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        new = list(words - known.keys())
-        known.update(zip(new, self._encode([before + w for w in new])))
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words, many in one text, and tell them apart by the tokens that open one."""
+        words = [w for w in new if WORD.fullmatch(w)]
+        self._known.update(dict.fromkeys(new))
+        groups = [words[i : i + 1000] for i in range(0, len(words), 1000)]
+        joined = ["".join(w if w[0] == "\n" else " " + w for w in group) for group in groups]
+        for group, ids in zip(groups, self._encode(joined)):
+            starts = np.flatnonzero(self._opens_word[ids]) * ids.itemsize
+            content = ids.tobytes()
+            ends = [*starts[1:].tolist(), len(content)]
+            self._known.update(zip(group, (content[a:b] for a, b in zip(starts.tolist(), ends)), strict=True))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [np.array(e.ids, dtype="<u4") for e in encoded]
 
 
 @functools.lru_cache(maxsize=2)
