@@ -124,7 +124,7 @@ class BytePairCodec:
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {}
         texts = [self._units(t or "") for t in texts]
-        new = {unit for units in texts for unit in units} - self._known.keys()
+        new = set().union(*texts).difference(self._known)
         split = {unit: self._pattern.findall(unit) for unit in new}
         ids = self._encode_words({word for words in split.values() for word in words})
         self._known.update((unit, b"".join(ids[word] for word in words)) for unit, words in split.items())

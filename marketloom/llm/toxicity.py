@@ -92,7 +92,7 @@ class ToxicityModel:
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        for word in set(words) - known.keys():
+        for word in set(words).difference(known):
             known[word] = self.saving(word)
         savings = sorted(map(known.__getitem__, words), reverse=True)
         top = (savings + [0] * TOP)[:TOP]

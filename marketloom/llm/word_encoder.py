@@ -46,7 +46,7 @@ class WordEncoder:
         split = [("\n" + (t or "")).replace("\n", " \n").split(" ")[1:] for t in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {}
-        self._learn(set().union(*split) - self._known.keys())
+        self._learn(set().union(*split).difference(self._known))
         known, out = self._known.__getitem__, []
         for text, words in zip(texts, split):
             try:
