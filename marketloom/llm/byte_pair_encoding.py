@@ -105,6 +105,7 @@ class BytePairCodec:
 
     def __init__(self, ranks_file: str, pattern: str):
         self._ranks = read_ranks(ranks_file)
+        self.size = max(self._ranks.values()) + 1
         self._pattern = regex.compile(pattern)
         self._known: dict[str, bytes] = {}
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -126,8 +127,9 @@ class BytePairCodec:
         texts = [self._units(t or "") for t in texts]
         new = set().union(*texts).difference(self._known)
         split = {unit: self._pattern.findall(unit) for unit in new}
-        ids = self._encode_words({word for words in split.values() for word in words})
-        self._known.update((unit, b"".join(ids[word] for word in words)) for unit, words in split.items())
+        self._known.update(self._encode_words(set().union(*split.values()).difference(self._known)))
+        known = self._known.__getitem__
+        self._known.update([(unit, b"".join(map(known, words))) for unit, words in split.items()])
         known = self._known.__getitem__
         return [np.frombuffer(b"".join(map(known, units)), dtype="<u4") for units in texts]
 

@@ -91,6 +91,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = byte_pair_encoding.byte_pair_codec(ranks, WORDS)
+        decimal = [str(i) for i in range(codec.size)].__getitem__
         for batch in batches:
             for i in range(0, len(batch), DOCS_AT_ONCE):
                 some = batch.iloc[i : i + DOCS_AT_ONCE]
@@ -99,7 +100,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                     {
                         "doc_id": some["doc_id"],
                         "n_tokens": [len(x) for x in ids],
-                        "ids_sha256": [_sha256(",".join(map(str, x.tolist())).encode()) for x in ids],
+                        "ids_sha256": [_sha256(",".join(map(decimal, x.tolist())).encode()) for x in ids],
                         "decoded_sha256": [_sha256(x) for x in codec.decode(ids)],
                     }
                 )

@@ -74,7 +74,7 @@ class ToxicityModel:
         """Bytes that the toxic dictionary saves over the ordinary one in the word's window."""
         if self._packers is None:
             options = zstandard.ZstdCompressionParameters.from_level(
-                6, write_content_size=False, write_dict_id=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS
+                12, write_content_size=False, write_dict_id=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS
             )
             packers = []
             for content in (self.ordinary, self.ordinary + self.toxic):
@@ -151,7 +151,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def _fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
+def _fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last column is not penalised."""
     weights = np.zeros(rows.shape[1])
     penalty = np.diag([ridge] * (rows.shape[1] - 1) + [1e-6])
