@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.decode import has_key, object_keys
 from marketloom.functions.times import text_time_minute_epoch
-from marketloom.schemas import SENTIMENT_PAYLOAD
+from marketloom.schemas import NUMBERS_ONLY, SENTIMENT_PAYLOAD
 
 SOURCES = ["twitter", "reddit"]
 MENTIONS = ["mention", "positiveMention", "negativeMention"]
 SCORES = ["positiveScore", "negativeScore"]
 POINT_FIELDS = ["atTime", *MENTIONS, *SCORES]
 
+# A point's time that is not text; once decoded, a number looks like text.
+UNTEXTUAL_TIME = r'"atTime"\s*:\s*[^"\s]'
+
 # Outcomes that still allow the points to be read (only the blend rejects
 # zero-mention times).
 READABLE = ["ok", "zero_mentions"]
@@ -71,7 +74,7 @@ def classify(responses: DataFrame) -> DataFrame:
     """Add ``outcome``, ``twitter_points``, ``reddit_points`` and the decoded ``_body``."""
     keys = object_keys(F.col("payload"))
     df = responses.withColumns(
-        {"_keys": keys, "_body": F.from_json(F.col("payload"), SENTIMENT_PAYLOAD)}
+        {"_keys": keys, "_body": F.from_json(F.col("payload"), SENTIMENT_PAYLOAD, NUMBERS_ONLY)}
     )
     df = df.withColumns(
         {"_tw1": _first_points(F.col("_body.twitter")), "_rd1": _first_points(F.col("_body.reddit"))}
@@ -87,7 +90,7 @@ def classify(responses: DataFrame) -> DataFrame:
         .when(~has_key(F.col("_keys"), "symbol"), F.lit("no_symbol"))
         .when(~has_key(F.col("_keys"), "twitter"), F.lit("no_twitter"))
         .when(~F.col("_body.symbol").eqNullSafe(F.col("company")), F.lit("wrong_symbol"))
-        .when(~points_ok, F.lit("bad_point"))
+        .when(~points_ok | F.col("payload").rlike(UNTEXTUAL_TIME), F.lit("bad_point"))
         .when(_zero_mentions(F.col("_tw1"), F.col("_rd1")), F.lit("zero_mentions"))
         .otherwise(F.lit("ok"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.decode import has_key, object_keys
 from marketloom.functions.times import millis_to_minute, millis_to_seconds, timestamp_millis
-from marketloom.schemas import FRAME_PAYLOAD
+from marketloom.schemas import FRAME_PAYLOAD, NUMBERS_ONLY, TRADE
 
 TICK_COLUMNS = [
     "frame_seq",
@@ -41,27 +41,46 @@ def unique_frames(frames: DataFrame) -> DataFrame:
     return frames.select("frame_seq", "received_at", "payload").distinct()
 
 
-def _trade_ok(tr: Column) -> Column:
-    return tr.isNotNull() & tr["s"].isNotNull() & tr["p"].isNotNull() & tr["t"].isNotNull() & tr[
-        "v"
-    ].isNotNull()
+def _trade(element: Column) -> Column:
+    """The trade that one element of ``data`` holds, from its JSON text."""
+    return F.from_json(element, TRADE, NUMBERS_ONLY)
 
 
-def decode_ticks(frames: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Flat trades of already de-duplicated frames, with their arrival position.
+def _trade_ok(element: Column, tr: Column) -> Column:
+    """Whether an element has a text ``s`` and numbers ``p``, ``t`` and ``v``; never null."""
+    text_s = element.rlike(r'"s"\s*:\s*"')
+    return F.coalesce(
+        text_s & tr["s"].isNotNull() & tr["p"].isNotNull() & tr["t"].isNotNull() & tr["v"].isNotNull(), F.lit(False)
+    )
 
-    Only JSON objects with ``type`` "trade" and an array ``data`` count; an
-    element needs non-null ``s``, ``p``, ``t`` and ``v`` and is skipped
-    otherwise (``frame_audit`` reports it).  ``carry`` names frame columns
-    copied onto every trade.
-    """
+
+def _elements(frames: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of ``data`` in trade frames: its text and the trade in it."""
     body = F.from_json(F.col("payload"), FRAME_PAYLOAD)
     trades = frames.select("frame_seq", "received_at", *carry, body.alias("b")).where(
         F.col("b.type") == F.lit("trade")
     )
     exploded = trades.select(
-        "frame_seq", "received_at", *carry, F.posexplode(F.col("b.data")).alias("pos", "tr")
-    ).where(_trade_ok(F.col("tr")))
+        "frame_seq", "received_at", *carry, F.posexplode(F.col("b.data")).alias("pos", "element")
+    )
+    return exploded.withColumn("tr", _trade(F.col("element")))
+
+
+def rejected_trades(frames: DataFrame) -> DataFrame:
+    """Elements of trade frames that are no usable trade, with their JSON text."""
+    bad = _elements(frames).where(~_trade_ok(F.col("element"), F.col("tr")))
+    return bad.select("frame_seq", "received_at", F.col("pos").cast("int").alias("pos"), "element")
+
+
+def decode_ticks(frames: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Flat trades of already de-duplicated frames, with their arrival position.
+
+    Only JSON objects with ``type`` "trade" and an array ``data`` count; an
+    element needs a text ``s`` and numbers ``p``, ``t`` and ``v`` and is skipped
+    otherwise (``rejected_trades`` returns it).  ``carry`` names frame columns
+    copied onto every trade.
+    """
+    exploded = _elements(frames, carry).where(_trade_ok(F.col("element"), F.col("tr")))
     return exploded.select(
         *carry,
         "frame_seq",
@@ -233,12 +252,10 @@ def frame_audit(frames: DataFrame) -> DataFrame:
         .otherwise(F.col("_b.type"))
     )
     is_trade = (kind == F.lit("trade")) & F.col("_b.data").isNotNull()
-    data = F.when(is_trade, F.col("_b.data")).otherwise(F.array())
+    data = F.when(is_trade, F.col("_b.data")).otherwise(F.array().cast("array<string>"))
     recv_ms = timestamp_millis(F.col("received_at"))
-    bad = F.size(F.filter(data, lambda tr: ~_trade_ok(tr)))
-    late = F.size(
-        F.filter(data, lambda tr: tr["t"].isNotNull() & (tr["t"] < recv_ms - F.lit(FLUSH_INTERVAL_MS)))
-    )
+    bad = F.size(F.filter(data, lambda x: ~_trade_ok(x, _trade(x))))
+    late = F.size(F.filter(data, lambda x: _trade(x)["t"] < recv_ms - F.lit(FLUSH_INTERVAL_MS)))
     return df.select(
         "frame_seq",
         "received_at",

@@ -119,6 +119,11 @@ def run_daily_load(
     response fails the load before any table is written, as one bad company
     failed the whole day's batch in the original tasks.
     """
+    if days is None and landed.isEmpty():
+        stored = LoadResult(f"{out_dir}/raw_daily_prices", f"{out_dir}/processed_daily_prices")
+        write_table(raw, stored.raw_path)
+        write_table(processed, stored.processed_path)
+        return stored
     days = _range_days(landed) if days is None else days
     _, _, rejected, _, new_raw = _load_stages(landed, raw, processed, watch, days)
     _check_rejections(rejected, on_error)

@@ -111,7 +111,11 @@ TRADE = _struct(
     ("v", DoubleType()),
 )
 
+# The trades of a frame are decoded one by one, so that a bad one costs only itself.
 FRAME_PAYLOAD = _struct(
     ("type", StringType()),
-    ("data", ArrayType(TRADE)),
+    ("data", ArrayType(StringType())),
 )
+
+# JSON text such as "NaN" is no number.
+NUMBERS_ONLY = {"allowNonNumericNumbers": "false"}

@@ -8,21 +8,17 @@ Each batch overwrites only its own ``push_count`` partition, so a batch that
 is retried after a failure replaces its bars instead of duplicating them,
 and the checkpoint makes a restart resume where the last run stopped.
 
+Frames are remembered by number and arrival hour, so copies count once.
+
 ``run_minute_bars_stream`` is the event-time variant: one-minute OHLCV bars
-in exchange-time order, each emitted once the arrival watermark (latest
-arrival minus a lateness allowance) passes the end of its minute.  A trade
-that arrives after its minute was closed is set aside in its own table
-instead of being dropped or reopening the bar.
+in exchange-time order, each written once its lateness allowance has passed.
+A trade that comes after that is set aside in its own table.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketloom.functions.decode import object_keys
 from marketloom.operators import trades
@@ -32,21 +28,13 @@ from marketloom.session import new_run_dir, use_utc
 from marketloom.sources.tables import read_path, read_table, table_path
 from marketloom.sources.watchlist import keep_tracked, watchlist
 
-# The state function runs on executors; ship this module's code with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BAR_COLUMNS = ["company", "seconds_timestamp", "price", "volume", "push_count"]
 
-# Copies of a frame land together; a frame_seq is remembered this long (in
-# arrival time) to drop copies that land in a later micro-batch.
-DEDUPE_HORIZON = "1 hour"
-
-
 def read_frames_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 1000
 ) -> DataFrame:
     """Frames landed as Parquet files under ``folder`` (sub-folders included),
-    read as a stream with the declared schema, oldest file first."""
+    read as a stream with the declared schema.  Files may land in any order."""
     use_utc(spark)
     return (
         spark.readStream.schema(TRADE_FRAMES)
@@ -73,28 +61,81 @@ def landed_frames_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_frames_stream(spark, tables, "trade_frames.parquet")
 
 
-def _dedupe(frames: DataFrame) -> DataFrame:
-    return frames.withWatermark("received_at", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(
-        ["frame_seq"]
-    )
+def new_frames(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """The frames of a micro-batch that no earlier batch had, each once.
 
+    Their numbers are noted in the table at ``seen_path``, by batch and arrival
+    hour.  Copies of a frame share its arrival time, so only the hours of this
+    batch are read, and a copy is known however late it lands.  What the same
+    batch noted before a failure does not count.
+    """
+    hour = F.floor(F.unix_timestamp("received_at") / 3600)
+    frames = batch.dropDuplicates(["frame_seq"]).withColumn("hour", hour)
+    if batch_id:
+        hours = [r["hour"] for r in frames.select("hour").distinct().collect()]
+        seen = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path)
+        seen = seen.where(F.col("hour").isin(hours) & (F.col("push_count") < batch_id))
+        frames = frames.join(seen, ["hour", "frame_seq"], "left_anti")
+    return frames
+
+
+def _of_batch(df: DataFrame, batch_id: int, column: str = "push_count") -> DataFrame:
+    return df.withColumn(column, F.lit(batch_id).cast("long"))
 
-def write_batch_bars(batch: DataFrame, batch_id: int, watch: DataFrame, bars_path: str, quarantine_path: str) -> None:
-    """Roll one micro-batch of frames into bars and write them under its number."""
-    frames = batch.dropDuplicates(["frame_seq"]).persist()
+
+def write_batch_bars(batch: DataFrame, batch_id: int, watch: DataFrame, out_dir: str) -> None:
+    """Roll one micro-batch of frames into bars and write them under its number.
+
+    A second that an earlier batch has stored gets a row more.  If that batch
+    had a trade which arrived later, the new row repeats its price, so the row
+    of the greatest ``push_count`` always has the last price.
+    """
+    frames = new_frames(batch, batch_id, f"{out_dir}/seen_frames").persist()
     try:
         undecodable = frames.where(
             object_keys(F.col("payload")).isNull()
             | F.from_json(F.col("payload"), FRAME_PAYLOAD)["type"].isNull()
-        ).withColumn("push_count", F.lit(batch_id).cast("long"))
-        replace_partitions(undecodable, quarantine_path, ["push_count"])
+        ).drop("hour")
+        replace_partitions(_of_batch(undecodable, batch_id), f"{out_dir}/frame_quarantine", ["push_count"])
+        replace_partitions(
+            _of_batch(trades.rejected_trades(frames), batch_id), f"{out_dir}/trade_quarantine", ["push_count"]
+        )
         ticks = keep_tracked(trades.decode_ticks(frames), watch)
-        bars = trades.second_bars(ticks).withColumn("push_count", F.lit(batch_id).cast("long"))
-        replace_partitions(bars.select(*BAR_COLUMNS), bars_path, ["push_count"])
+        last = F.max_by(F.struct("price", "frame_seq", "pos"), F.struct("frame_seq", "pos"))
+        bars = ticks.groupBy("company", "seconds_timestamp").agg(last.alias("last"), F.sum("volume").alias("volume"))
+        if batch_id:
+            bars = _with_later_prices(bars, batch_id, f"{out_dir}/realtime_prices")
+        bars = bars.select("company", "seconds_timestamp", "volume", "last.*")
+        replace_partitions(_of_batch(bars, batch_id), f"{out_dir}/realtime_prices", ["push_count"])
+        seen = _of_batch(frames.select("frame_seq", "hour"), batch_id)
+        replace_partitions(seen, f"{out_dir}/seen_frames", ["push_count", "hour"])
     finally:
         frames.unpersist()
 
 
+def _with_later_prices(bars: DataFrame, batch_id: int, bars_path: str) -> DataFrame:
+    """Replace the last trade of a bar where an earlier batch stored one that arrived later."""
+    least, most = bars.agg(F.min("seconds_timestamp"), F.max("seconds_timestamp")).first()
+    stored = bars.sparkSession.read.schema(STORED_BARS).parquet(bars_path)
+    stored = stored.where(
+        (F.col("push_count") < batch_id) & F.col("seconds_timestamp").between(F.lit(least), F.lit(most))
+    )
+    before = stored.groupBy("company", "seconds_timestamp").agg(
+        F.max_by(F.struct("price", "frame_seq", "pos"), F.struct("frame_seq", "pos")).alias("before")
+    )
+    arrived = [F.struct(F.col(f"{c}.frame_seq"), F.col(f"{c}.pos")) for c in ("before", "last")]
+    later = F.col("before").isNotNull() & (arrived[0] > arrived[1])
+    joined = bars.join(before, ["company", "seconds_timestamp"], "left")
+    return joined.withColumn("last", F.when(later, F.col("before")).otherwise(F.col("last"))).drop("before")
+
+
+SEEN_SCHEMA = "frame_seq bigint, push_count bigint, hour bigint"
+STORED_BARS = (
+    "company string, seconds_timestamp bigint, volume double, price double, frame_seq bigint, pos int, "
+    "push_count bigint"
+)
+
+
 def run_second_bars_stream(
     spark: SparkSession,
     frames: DataFrame,
@@ -105,28 +146,34 @@ def run_second_bars_stream(
     """Start the one-second bar stream; returns the :class:`StreamingQuery`.
 
     Bars go to ``out_dir/realtime_prices`` (partitioned by ``push_count``),
-    undecodable frames to ``out_dir/frame_quarantine`` and the checkpoint to
-    ``out_dir/_checkpoint``.  ``trigger`` defaults to ``availableNow``.
+    undecodable frames to ``out_dir/frame_quarantine``, unusable trades to
+    ``out_dir/trade_quarantine`` and the checkpoint to ``out_dir/_checkpoint``.
+    ``trigger`` defaults to ``availableNow``.  No frame is dropped for
+    lateness, in whatever order files land.
     """
-    bars_path = f"{out_dir}/realtime_prices"
-    quarantine_path = f"{out_dir}/frame_quarantine"
     watch = watch.persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_bars(batch, batch_id, watch, bars_path, quarantine_path)
+        write_batch_bars(batch, batch_id, watch, out_dir)
+
+    return _start(frames, handle, out_dir, trigger)
 
-    writer = (
-        _dedupe(frames)
-        .writeStream.foreachBatch(handle)
+
+def _start(frames: DataFrame, handle, out_dir: str, trigger: dict | None):
+    return (
+        frames.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    return writer.start()
 
 
-def realtime_bars_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the landed feed into one-second bars and return the bar table."""
-    out = new_run_dir(spark, "realtime_bars_stream")
+def realtime_bars_stream(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the landed feed into one-second bars and return the bar table.
+
+    With an ``out_dir``, a later call resumes there and reads only new files.
+    """
+    out = out_dir or new_run_dir(spark, "realtime_bars_stream")
     frames = landed_frames_stream(spark, tables)
     watch = watchlist(read_table(spark, tables, "symbols"))
     query = run_second_bars_stream(spark, frames, watch, out)
@@ -134,10 +181,44 @@ def realtime_bars_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_path(spark, f"{out}/realtime_prices", "realtime_prices").select(*BAR_COLUMNS)
 
 
-MINUTE_BAR_SCHEMA = (
-    "company string, minute bigint, open double, high double, low double, close double, "
-    "volume double, trades bigint, kind string, t_ms bigint, price double"
-)
+def write_batch_minutes(batch: DataFrame, batch_id: int, watch: DataFrame, out_dir: str, lateness: int) -> None:
+    """Add one micro-batch to the open minutes and close those that are due.
+
+    Trades of open minutes are stored as of every batch, so a batch that is
+    retried starts from what the one before it left.
+    """
+    spark = batch.sparkSession
+    frames = new_frames(batch, batch_id, f"{out_dir}/seen_frames").persist()
+    try:
+        closed_to = None
+        if batch_id:
+            progress = spark.read.schema("closed_to bigint, batch bigint").parquet(f"{out_dir}/progress")
+            closed_to = progress.where(F.col("batch") < batch_id).agg(F.max("closed_to")).first()[0]
+        arrived = frames.agg(F.max(F.unix_timestamp("received_at"))).first()[0]
+        due = max((t for t in (closed_to, arrived and arrived - lateness) if t is not None), default=None)
+
+        ticks = keep_tracked(trades.decode_ticks(frames), watch)
+        ticks = ticks.withColumn("minute", trades.millis_to_minute(F.col("t_ms")))
+        ends = F.col("minute") + 60
+        late = F.unix_timestamp("received_at") > ends + lateness
+        if closed_to is not None:
+            late = late | (ends <= closed_to)
+        live = ticks.where(~late).select(*OPEN_COLUMNS)
+        if batch_id:
+            stored = spark.read.schema(OPEN_TRADES).parquet(f"{out_dir}/open_trades")
+            live = live.unionByName(stored.where(F.col("batch") == batch_id - 1).select(*OPEN_COLUMNS))
+        is_due = ends <= F.lit(due).cast("long") if due is not None else F.lit(False)
+        seen = _of_batch(frames.select("frame_seq", "hour"), batch_id)
+        for df, name in (
+            (trades.minute_bars(live.where(is_due)), "minute_bars"),
+            (ticks.where(late).select("company", "minute", "t_ms", "price", "volume"), "late_trades"),
+            (live.where(~is_due), "open_trades"),
+            (spark.range(1).select(F.lit(due).cast("long").alias("closed_to")), "progress"),
+        ):
+            replace_partitions(_of_batch(df, batch_id, "batch"), f"{out_dir}/{name}", ["batch"])
+        replace_partitions(seen, f"{out_dir}/seen_frames", ["push_count", "hour"])
+    finally:
+        frames.unpersist()
 
 
 def run_minute_bars_stream(
@@ -145,149 +226,30 @@ def run_minute_bars_stream(
     frames: DataFrame,
     watch: DataFrame,
     out_dir: str,
-    lateness: str = "2 minutes",
+    lateness: int = 120,
     trigger: dict | None = None,
 ):
     """Start the event-time one-minute bar stream; returns the query.
 
-    The watermark is taken on arrival time (``received_at``) with the
-    lateness allowance as its delay; it also bounds the frame de-duplication
-    state.  State is kept per company: the partial bars of its open minutes
-    (those the watermark has not passed, a handful at any time).  One state
-    call per company and micro-batch merges the batch's trades with a
-    vectorised group-by.  Closed bars go to ``out_dir/minute_bars`` and trades
-    that arrive after their minute was closed to ``out_dir/late_trades``, both
-    partitioned by batch.
+    A minute is closed once a frame has arrived ``lateness`` seconds after its
+    end.  Closed bars go to ``out_dir/minute_bars`` and the trades of open minutes
+    to ``out_dir/open_trades``.  A trade that arrived later than that, or that
+    landed when its minute was closed, goes to ``out_dir/late_trades``.  All are
+    partitioned by batch; together they hold every tracked trade once.
     """
-    deduped = frames.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(
-        ["frame_seq"]
-    )
-    ticks = keep_tracked(trades.decode_ticks(deduped), watch)
-    keyed = ticks.withColumn("minute", trades.millis_to_minute(F.col("t_ms"))).select(
-        "company", "minute", "frame_seq", "pos", "t_ms", "price", "volume", "received_at"
-    )
-    out = keyed.groupBy("company").applyInPandasWithState(
-        _company_minutes,
-        MINUTE_BAR_SCHEMA,
-        MINUTE_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    watch = watch.persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            bars = batch.where(F.col("kind") == "bar").drop("kind", "t_ms", "price")
-            late = batch.where(F.col("kind") == "late").select(
-                "company", "minute", "t_ms", "price", "volume"
-            )
-            for df, name in ((bars, "minute_bars"), (late, "late_trades")):
-                replace_partitions(
-                    df.withColumn("batch", F.lit(batch_id).cast("long")), f"{out_dir}/{name}", ["batch"]
-                )
-        finally:
-            batch.unpersist()
+        write_batch_minutes(batch, batch_id, watch, out_dir, lateness)
 
-    return (
-        out.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return _start(frames, handle, out_dir, trigger)
 
 
-MINUTE_STATE_SCHEMA = (
-    "minute array<bigint>, open_t array<bigint>, open_seq array<bigint>, open_pos array<bigint>, "
-    "open array<double>, high array<double>, low array<double>, close_t array<bigint>, "
-    "close_seq array<bigint>, close_pos array<bigint>, close array<double>, volume array<double>, "
-    "trades array<bigint>"
+OPEN_COLUMNS = ["company", "minute", "frame_seq", "pos", "t_ms", "price", "volume"]
+OPEN_TRADES = (
+    "company string, minute bigint, frame_seq bigint, pos int, t_ms bigint, price double, volume double, batch bigint"
 )
 
-_STATE_FIELDS = [
-    "minute", "open_t", "open_seq", "open_pos", "open", "high", "low",
-    "close_t", "close_seq", "close_pos", "close", "volume", "trades",
-]
-_OUT_COLS = ["company", "minute", "open", "high", "low", "close", "volume", "trades", "kind", "t_ms", "price"]
-
-
-def _company_minutes(key, pdfs, state: GroupState):
-    """Open minute bars of one company until the watermark passes each minute."""
-    import pandas as pd
-
-    (company,) = key
-    watermark = state.getCurrentWatermarkMs()
-    cur = pd.DataFrame(dict(zip(_STATE_FIELDS, state.get))) if state.exists else pd.DataFrame(columns=_STATE_FIELDS)
-    parts = [] if state.hasTimedOut else [p for p in pdfs if len(p)]
-    out = []
-    if parts:
-        pdf = pd.concat(parts)
-        ends = (pdf["minute"].astype("int64") + 60) * 1000
-        late = pdf[ends <= watermark]
-        if len(late):
-            out.append(
-                pd.DataFrame(
-                    {
-                        "company": company,
-                        "minute": late["minute"].astype("int64").to_numpy(),
-                        "volume": late["volume"].astype(float).to_numpy(),
-                        "kind": "late",
-                        "t_ms": late["t_ms"].astype("int64").to_numpy(),
-                        "price": late["price"].astype(float).to_numpy(),
-                    }
-                )
-            )
-        live = pdf[ends > watermark].sort_values(["t_ms", "frame_seq", "pos"])
-        if len(live):
-            g = live.groupby("minute", sort=False)
-            first, last = g.head(1).set_index("minute"), g.tail(1).set_index("minute")
-            new = pd.DataFrame(
-                {
-                    "open_t": first["t_ms"], "open_seq": first["frame_seq"], "open_pos": first["pos"],
-                    "open": first["price"], "high": g["price"].max(), "low": g["price"].min(),
-                    "close_t": last["t_ms"], "close_seq": last["frame_seq"], "close_pos": last["pos"],
-                    "close": last["price"], "volume": g["volume"].sum(), "trades": g["price"].size(),
-                }
-            ).reset_index()
-            cur = _merge_minutes(cur, new)
-    if len(cur):
-        closing = (cur["minute"].astype("int64") + 60) * 1000 <= watermark
-        done, cur = cur[closing], cur[~closing]
-        if len(done):
-            out.append(done.assign(company=company, kind="bar", t_ms=None, price=None))
-    if len(cur):
-        state.update(tuple(cur[f].tolist() for f in _STATE_FIELDS))
-        next_end = int((cur["minute"].astype("int64").min() + 60) * 1000)
-        state.setTimeoutTimestamp(max(next_end, watermark + 1))
-    elif state.exists:
-        state.remove()
-    for part in out:
-        for col in _OUT_COLS:
-            if col not in part:
-                part[col] = None
-        yield part[_OUT_COLS]
-
-
-def _merge_minutes(cur, new):
-    """Combine stored partial bars with a batch's partial bars, minute by minute."""
-    import pandas as pd
-
-    if not len(cur):
-        return new[_STATE_FIELDS]
-    both = pd.concat([cur[_STATE_FIELDS], new[_STATE_FIELDS]], ignore_index=True)
-    rows = []
-    for minute, g in both.groupby("minute", sort=False):
-        o = g.sort_values(["open_t", "open_seq", "open_pos"]).iloc[0]
-        c = g.sort_values(["close_t", "close_seq", "close_pos"]).iloc[-1]
-        rows.append(
-            {
-                "minute": minute, "open_t": o.open_t, "open_seq": o.open_seq, "open_pos": o.open_pos,
-                "open": o.open, "high": g["high"].max(), "low": g["low"].min(),
-                "close_t": c.close_t, "close_seq": c.close_seq, "close_pos": c.close_pos, "close": c.close,
-                "volume": g["volume"].sum(), "trades": g["trades"].sum(),
-            }
-        )
-    return pd.DataFrame(rows, columns=_STATE_FIELDS)
-
 
 def realtime_minute_bars_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the landed feed into event-time minute bars and return the closed bars."""

@@ -8,9 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
+from marketloom.operators import trades as decoding
 from marketloom.plans import trades
 from marketloom.schemas import TRADE_FRAMES
-from marketloom.sources.tables import read_path
+from marketloom.sources.tables import read_path, read_table
+from marketloom.sources.watchlist import keep_tracked, watchlist
 from marketloom.streaming import bars
 from tests.builders import frame, symbols, ts
 
@@ -73,7 +77,7 @@ def test_stream_equals_trades_and_survives_restart(spark):
     table = read_path(spark, f"{out}/realtime_prices", "realtime_prices")
     _check(table, _expected(first + second))
     # Late trades for already written seconds start new rows in later batches.
-    assert table.groupBy("company", "seconds_timestamp").count().where("count > 1").count() >= 0
+    assert table.groupBy("company", "seconds_timestamp").count().where("count > 1").count() > 0
 
 
 def test_stream_of_landed_table_matches_batch_bars(spark, tables):
@@ -111,3 +115,46 @@ def test_minute_stream_closes_minutes_and_sets_late_trades_aside(spark):
     assert (bar.open, bar.high, bar.low, bar.close, bar.volume, bar.trades) == (10.0, 12.0, 9.0, 11.0, 7.0, 4)
     late = [(r.minute, r.price, r.volume) for r in spark.read.parquet(f"{out}/late_trades").collect()]
     assert late == [(m0 // 1000, 99.0, 7.0)]
+
+
+def _shuffled_feed(spark, tables, folder, parts=4):
+    """The stored feed as several files that each span the day; symbols beside it."""
+    feed = read_table(spark, tables, "trade_frames").repartition(parts, "frame_seq")
+    feed.write.parquet(f"{folder}/trade_frames.parquet")
+    read_table(spark, tables, "symbols").write.parquet(f"{folder}/symbols.parquet")
+    return read_table(spark, folder, "trade_frames")
+
+
+def test_feed_of_many_files_loses_nothing(spark, data_dir):
+    """One file a batch, each with frames older than those before: bars and minutes still hold every trade."""
+    tables, folder = str(data_dir / "sf0.001"), tempfile.mkdtemp(prefix="feed-")
+    _shuffled_feed(spark, tables, folder)
+    watch = watchlist(read_table(spark, tables, "symbols"))
+    frames = bars.read_frames_stream(spark, f"{folder}/trade_frames.parquet", max_files=1)
+    bars.run_second_bars_stream(spark, frames, watch, f"{folder}/seconds").awaitTermination()
+    table = read_path(spark, f"{folder}/seconds/realtime_prices", "realtime_prices")
+    got = table.groupBy("company", "seconds_timestamp").agg(
+        F.max_by("price", "push_count").alias("price"), F.sum("volume").alias("volume")
+    )
+    expected = trades.second_bars(spark, tables)
+    as_rows = lambda df: sorted((r.company, r.seconds_timestamp, r.price, round(r.volume, 6)) for r in df.collect())
+    assert table.select("push_count").distinct().count() == 4
+    assert as_rows(got) == as_rows(expected)
+
+    frames = bars.read_frames_stream(spark, f"{folder}/trade_frames.parquet", max_files=1)
+    bars.run_minute_bars_stream(spark, frames, watch, f"{folder}/minutes").awaitTermination()
+    closed = spark.read.parquet(f"{folder}/minutes/minute_bars").agg(F.sum("trades")).first()[0]
+    late = spark.read.parquet(f"{folder}/minutes/late_trades").count()
+    still_open = spark.read.parquet(f"{folder}/minutes/open_trades").where("batch = 3").count()
+    assert closed + late + still_open == keep_tracked(trades.trade_ticks(spark, tables), watch).count()
+
+
+def test_bad_elements_cost_only_themselves(spark):
+    """A number, a null, a numeric ticker and a text price among good trades (made up)."""
+    good = '{"s":"A","p":1.5,"t":1748858400000,"v":2}'
+    data = f'[{good}, 7, null, {{"s":5,"p":1,"t":1,"v":1}}, {{"s":"A","p":"x","t":1,"v":1}}, {{"s":"A","p":"NaN","t":1,"v":1}}, {good}]'
+    frames = spark.createDataFrame([(1, T0, f'{{"type":"trade","data":{data}}}')], TRADE_FRAMES)
+    assert [(r.pos, r.company, r.price) for r in decoding.trade_ticks(frames).collect()] == [(0, "A", 1.5), (6, "A", 1.5)]
+    assert [r.pos for r in decoding.rejected_trades(frames).collect()] == [1, 2, 3, 4, 5]
+    audit = decoding.frame_audit(frames).first()
+    assert (audit.trades, audit.bad_trades) == (7, 5)
