@@ -32,6 +32,9 @@ TICK_COLUMNS = [
     "received_at",
 ]
 
+# A ticker that is text in an element's JSON; once decoded, a number looks like text.
+TEXT_S = r'"s"\s*:\s*"'
+
 # Trades older than this at arrival miss the flush their second belongs to.
 FLUSH_INTERVAL_MS = 30000
 
@@ -48,7 +51,7 @@ def _trade(element: Column) -> Column:
 
 def _trade_ok(element: Column, tr: Column) -> Column:
     """Whether an element has a text ``s`` and numbers ``p``, ``t`` and ``v``; never null."""
-    text_s = element.rlike(r'"s"\s*:\s*"')
+    text_s = element.rlike(TEXT_S)
     return F.coalesce(
         text_s & tr["s"].isNotNull() & tr["p"].isNotNull() & tr["t"].isNotNull() & tr["v"].isNotNull(), F.lit(False)
     )
@@ -72,6 +75,34 @@ def rejected_trades(frames: DataFrame) -> DataFrame:
     return bad.select("frame_seq", "received_at", F.col("pos").cast("int").alias("pos"), "element")
 
 
+def feed_quarantine(frames: DataFrame) -> DataFrame:
+    """Frames and single trades that no bar job can use, with the first reason.
+
+    A whole frame has a null ``pos``: it is no JSON object, has no type, or is a
+    trade frame without a list.  The elements of other trade frames are judged
+    one by one; each is either here or in :func:`trade_ticks`.
+    """
+    frames = unique_frames(frames)
+    keys, body = object_keys(F.col("payload")), F.from_json(F.col("payload"), FRAME_PAYLOAD)
+    reason = (
+        F.when(keys.isNull(), "not_json")
+        .when(~has_key(keys, "type"), "untyped")
+        .when((body["type"] == "trade") & body["data"].isNull(), "no_data")
+    )
+    columns = ["frame_seq", "pos", "received_at", "reason", "payload"]
+    whole = frames.withColumns({"reason": reason, "pos": F.lit(None).cast("int")}).where("reason is not null")
+    element, tr = F.col("element"), F.col("tr")
+    why = (
+        F.when(element.isNull() | object_keys(element).isNull(), "not_object")
+        .when(~element.rlike(TEXT_S) | tr["s"].isNull(), "bad_s")
+        .when(tr["p"].isNull(), "bad_p")
+        .when(tr["t"].isNull(), "bad_t")
+        .otherwise("bad_v")
+    )
+    single = _elements(frames, ("payload",)).where(~_trade_ok(element, tr)).withColumn("reason", why)
+    return whole.select(*columns).unionByName(single.withColumn("pos", F.col("pos").cast("int")).select(*columns))
+
+
 def decode_ticks(frames: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flat trades of already de-duplicated frames, with their arrival position.
 

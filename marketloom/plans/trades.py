@@ -41,6 +41,14 @@ def frame_audit(spark: SparkSession, tables: str) -> DataFrame:
     return trades.frame_audit(_frames(spark, tables))
 
 
+def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every unusable frame and single trade to a table, with the reason, and return it."""
+    rejected = trades.feed_quarantine(_frames(spark, tables))
+    path = f"{new_run_dir(spark, 'feed_quarantine')}/feed_quarantine"
+    write_table(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
+
+
 def second_bars(spark: SparkSession, tables: str) -> DataFrame:
     """One bar per tracked company and second over the whole feed."""
     return trades.second_bars(_tracked_ticks(spark, tables)).select(
