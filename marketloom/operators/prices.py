@@ -123,6 +123,11 @@ def with_returns(kept: DataFrame) -> DataFrame:
     )
 
 
+def compounded(growth: Column) -> Column:
+    """The return over all rows that have a growth factor; 0 where none has."""
+    return F.coalesce(F.product(growth), F.lit(1.0)) - 1
+
+
 def top_movers(returns: DataFrame, k: int = 10) -> DataFrame:
     """Per session date, the ``k`` largest absolute close-to-close moves.
 
