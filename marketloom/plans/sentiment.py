@@ -74,10 +74,15 @@ def sentiment_load(spark: SparkSession, tables: str, on_error: str = "quarantine
     rows cover, so a rerun adds no duplicates and an empty landing changes
     nothing.
     """
+    out = new_run_dir(spark, "sentiment_load")
+    run_sentiment_load(_landed(spark, tables), _stored(spark, tables), out, on_error)
+    return read_path(spark, f"{out}/social_sentiments", "social_sentiments")
+
+
+def run_sentiment_load(landed: DataFrame, stored: DataFrame, out: str, on_error: str = "quarantine") -> None:
+    """Write ``stored`` with the landed sentiment, and the rejected responses, under ``out``."""
     if on_error not in ("quarantine", "raise"):
         raise ValueError(f"unknown on_error mode: {on_error!r}")
-    landed = _landed(spark, tables)
-    out = new_run_dir(spark, "sentiment_load")
     # One row per (company, ds): classified once, used by both writes.
     latest = sentiment.latest_classified(landed).persist()
     try:
@@ -92,11 +97,9 @@ def sentiment_load(spark: SparkSession, tables: str, on_error: str = "quarantine
             f"{out}/sentiment_quarantine",
         )
         new = sentiment.blend_accepted(latest).select(*sentiment.STORED_COLUMNS)
-        table = maintenance.upsert_rows(_stored(spark, tables), new, STORED_KEY)
-        write_table(table, f"{out}/social_sentiments")
+        write_table(maintenance.upsert_rows(stored, new, STORED_KEY), f"{out}/social_sentiments")
     finally:
         latest.unpersist()
-    return read_path(spark, f"{out}/social_sentiments", "social_sentiments")
 
 
 def sentiment_catchup_replay(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,8 +113,9 @@ def sentiment_catchup_replay(spark: SparkSession, tables: str) -> DataFrame:
     runs one by one without rewriting the table once per date.
     """
     runs = sentiment.blended(_landed(spark, tables))
-    last = runs.groupBy(*STORED_KEY).agg(F.max("ds").alias("ds"))
-    final_rows = runs.join(last, [*STORED_KEY, "ds"], "left_semi").select(*sentiment.STORED_COLUMNS)
+    last = runs.groupBy(*(F.col(k).alias(f"_{k}") for k in STORED_KEY)).agg(F.max("ds").alias("_ds"))
+    of_last_run = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in (*STORED_KEY, "ds")]
+    final_rows = runs.join(last, of_last_run, "left_semi").select(*sentiment.STORED_COLUMNS)
     table = maintenance.upsert_rows(_stored(spark, tables), final_rows, STORED_KEY)
     out = new_run_dir(spark, "sentiment_catchup_replay")
     write_table(table, f"{out}/social_sentiments")

@@ -63,3 +63,11 @@ def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -24,7 +24,7 @@ from marketloom.functions.decode import object_keys
 from marketloom.operators import trades
 from marketloom.operators.sinks import replace_partitions
 from marketloom.schemas import FRAME_PAYLOAD, TRADE_FRAMES
-from marketloom.session import new_run_dir, use_utc
+from marketloom.session import is_directory, new_run_dir, use_utc
 from marketloom.sources.tables import read_path, read_table, table_path
 from marketloom.sources.watchlist import keep_tracked, watchlist
 
@@ -45,18 +45,11 @@ def read_frames_stream(
     )
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def landed_frames_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The ``trade_frames`` table of a tables folder as a stream, whether it is
     stored as one Parquet file or as a folder of part files."""
     path = table_path(tables, "trade_frames")
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return read_frames_stream(spark, path)
     return read_frames_stream(spark, tables, "trade_frames.parquet")
 
