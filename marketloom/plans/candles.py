@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import day_start_epoch
 from marketloom.operators import candles, catchup, maintenance, prices
-from marketloom.operators.sinks import write_table
+from marketloom.operators.sinks import write_table, written
 from marketloom.session import new_run_dir
 from marketloom.sources import requests
 from marketloom.sources.tables import read_path, read_table
@@ -74,10 +74,14 @@ def missing_candle_responses(spark: SparkSession, tables: str) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Locations of the tables written by one daily price load."""
+    """Locations of the tables written by one daily price load.
+
+    ``changes_path`` holds the recomputed rows alone; None if nothing had landed.
+    """
 
     raw_path: str
     processed_path: str
+    changes_path: str | None = None
 
 
 def _load_stages(landed: DataFrame, raw: DataFrame, processed: DataFrame, watch: DataFrame, days: DataFrame):
@@ -135,11 +139,12 @@ def run_daily_load(
         prices.raw_row_status(stored_raw).where(F.col("reason").isNotNull()),
         f"{out_dir}/raw_quarantine",
     )
-    fresh = prices.price_changes(prices.kept_prices(stored_raw), on_missing="tiny")
+    changes_path = f"{out_dir}/price_changes"
+    fresh = written(prices.price_changes(prices.kept_prices(stored_raw), on_missing="tiny"), changes_path)
     processed_path = f"{out_dir}/processed_daily_prices"
     write_table(maintenance.replace_rows(processed, fresh, match="cross"), processed_path)
     log.info("daily price load written to %s", out_dir)
-    return LoadResult(raw_path, processed_path)
+    return LoadResult(raw_path, processed_path, changes_path)
 
 
 def _check_rejections(rejected: DataFrame, on_error: str) -> None:
@@ -167,11 +172,16 @@ def raw_price_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return read_path(spark, f"{out}/raw_daily_prices", "raw_daily_prices")
 
 
-def daily_price_load(spark: SparkSession, tables: str, on_error: str = "quarantine") -> DataFrame:
-    """Load the landed candle range, then recompute changes and replace processed rows."""
+def daily_price_load(
+    spark: SparkSession, tables: str, on_error: str = "quarantine", start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Load the landed candle range, then recompute changes and replace processed rows.
+
+    ``start`` and ``end`` limit the load to the responses for those days.
+    """
     result = run_daily_load(
         spark,
-        _landed(spark, tables),
+        requests.landed_between(_landed(spark, tables), start, end),
         read_table(spark, tables, "raw_daily_prices"),
         read_table(spark, tables, "processed_daily_prices"),
         _watch(spark, tables),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.times import day_start_epoch
-from marketloom.operators import candles, prices, sentiment
+from marketloom.operators import candles, sentiment
 from marketloom.operators.sinks import write_table
 from marketloom.plans.candles import run_daily_load
 from marketloom.plans.sentiment import run_sentiment_load
@@ -49,11 +49,8 @@ def daily_run(spark: SparkSession, tables: str, day: str = "2025-05-15", store:
     loaded = run_daily_load(spark, landed_prices, raw, processed, watch, out, spark.range(1).select(date.alias("ds")))
     run_sentiment_load(landed_posts, social, out)
 
-    # The changes of the day were recomputed for exactly the companies with a clean raw row.
-    today = F.col("timestamp") == day_start_epoch(date)
-    clean = prices.kept_prices(read_path(spark, loaded.raw_path, "raw_daily_prices").where(today))
-    changes = read_path(spark, loaded.processed_path, "processed_daily_prices").where(today)
-    changes = changes.join(clean.select("company"), "company", "left_semi").select("company", "c", "v", "c_diff", "v_diff")
+    changes = read_path(spark, loaded.changes_path, "processed_daily_prices")
+    changes = changes.where(F.col("timestamp") == day_start_epoch(date)).select("company", "c", "v", "c_diff", "v_diff")
     candle = candles.classify(candles.latest_responses(landed_prices)).select("company", F.col("outcome").alias("candle"))
     posts = sentiment.latest_classified(landed_posts)
     outcome = F.when(F.col("outcome") == "ok", "ok").otherwise("rejected")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import SECONDS_PER_DAY, floor_div
 from marketloom.operators import prices, sentiment
-from marketloom.operators.sinks import write_table
+from marketloom.operators.sinks import written
 from marketloom.plans import trades
 from marketloom.session import new_run_dir
 from marketloom.sources.tables import read_table
@@ -25,9 +25,7 @@ def live_features(spark: SparkSession, tables: str) -> DataFrame:
     """
     path = f"{new_run_dir(spark, 'live_features')}/second_bars"
     bars = trades.second_bars(spark, tables).select("company", "seconds_timestamp", "price", "volume")
-    write_table(bars, path)  # read twice below
-    bars = spark.read.schema(bars.schema).parquet(path)
-    bars = bars.withColumn("at", floor_div(F.col("seconds_timestamp"), 60) * 60)
+    bars = written(bars, path).withColumn("at", floor_div(F.col("seconds_timestamp"), 60) * 60)
 
     next_day = (floor_div(F.col("timestamp"), SECONDS_PER_DAY) + 1) * SECONDS_PER_DAY
     closes = (

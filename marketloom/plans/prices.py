@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import day_start_epoch, epoch_to_date, weekdays_between
 from marketloom.operators import correlation, maintenance, prices
-from marketloom.operators.sinks import write_table
+from marketloom.operators.sinks import write_table, written
 from marketloom.schemas import PRICE_COLUMNS
 from marketloom.session import new_run_dir
 from marketloom.sources.tables import read_path, read_table
@@ -234,7 +234,7 @@ def price_change_refresh(spark: SparkSession, tables: str) -> DataFrame:
     write_table(
         prices.raw_row_status(raw).where(F.col("reason").isNotNull()), f"{run}/raw_quarantine"
     )
-    fresh = prices.price_changes(prices.kept_prices(raw), on_missing="tiny")
+    fresh = written(prices.price_changes(prices.kept_prices(raw), on_missing="tiny"), f"{run}/price_changes")
     old = read_table(spark, tables, "processed_daily_prices")
     write_table(maintenance.replace_rows(old, fresh, match="cross"), f"{run}/processed_daily_prices")
     return read_path(spark, f"{run}/processed_daily_prices", "processed_daily_prices")

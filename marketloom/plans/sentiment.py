@@ -65,17 +65,20 @@ def blend_rows(landed: DataFrame) -> DataFrame:
     return sentiment.blended(landed).select(*sentiment.STORED_COLUMNS)
 
 
-def sentiment_load(spark: SparkSession, tables: str, on_error: str = "quarantine") -> DataFrame:
+def sentiment_load(
+    spark: SparkSession, tables: str, on_error: str = "quarantine", start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Validate, blend and upsert landed sentiment into the stored table.
 
     Rejected responses go to a quarantine table with their reason (or, with
     ``on_error='raise'``, fail the load before anything is written); the new
     stored table replaces every stored row whose (company, minute) the new
     rows cover, so a rerun adds no duplicates and an empty landing changes
-    nothing.
+    nothing.  ``start`` and ``end`` limit the load to the responses for those days.
     """
     out = new_run_dir(spark, "sentiment_load")
-    run_sentiment_load(_landed(spark, tables), _stored(spark, tables), out, on_error)
+    landed = requests.landed_between(_landed(spark, tables), start, end)
+    run_sentiment_load(landed, _stored(spark, tables), out, on_error)
     return read_path(spark, f"{out}/social_sentiments", "social_sentiments")
 
 

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from marketloom.plans import daily, live, prices, sentiment, trades
+from marketloom.plans import candles, daily, live, prices, sentiment, trades
 from marketloom.sources.tables import read_path
 from tests.builders import candle, day, epoch, make_tables, symbols, ts
 
@@ -56,6 +56,24 @@ def test_daily_run_continues_from_its_stored_tables(spark, scratch):
     assert [len(t) for t in stored()] == [4, 4, 2]
 
 
+def test_loads_can_be_limited_to_days(spark):
+    fetched = ts("2025-05-16T00:00:00")
+    days = ["2025-05-13", "2025-05-14", "2025-05-15"]
+    tables = make_tables(
+        spark,
+        symbols=symbols("A"),
+        raw_daily_prices=[("A", epoch(d), 1.0, 1.0, 1.0, 1.0, 1.0) for d in days],
+        processed_daily_prices=[],
+        candle_responses=[("A", day(d), fetched, candle(9, 9, 9, 9, 9)) for d in days],
+        sentiment_responses=[("A", day(d), fetched, json.dumps(POSTS)) for d in days],
+        social_sentiments=[],
+    )
+    loaded = candles.daily_price_load(spark, tables, start=days[1], end=days[1])
+    assert sorted((r.date, r.c) for r in loaded.collect()) == [(days[0], 1.0), (days[1], 9.0), (days[2], 1.0)]
+    assert sentiment.sentiment_load(spark, tables, start=days[2]).count() == 2
+    assert sentiment.sentiment_load(spark, tables, end="2025-05-01").count() == 0
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_live_features_use_the_latest_known_rows(spark, data_dir, name):
     tables = str(data_dir / name)
