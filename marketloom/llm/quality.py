@@ -1,4 +1,4 @@
-"""Document quality rules, and a verdict on each host from its documents' failures."""
+"""Document quality rules, and verdicts that weigh a document's own failures with those of its host."""
 
 from __future__ import annotations
 
@@ -14,15 +14,25 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def measure_text(
-    docs: DataFrame, text_col: str = "text", *, min_words: int = 50, max_repeat_percent: int = 50
+    docs: DataFrame,
+    text_col: str = "text",
+    *,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    max_symbol_rate: float = 0.1,
+    max_dup_line_rate: float = 0.3,
 ) -> DataFrame:
-    """``docs`` with a struct ``__quality`` of what the rules measure in each whole text.
+    """``docs`` with a struct ``__quality`` of what the rules measure in each whole text, and ``__excess``.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words`` (words inside three-word windows that the text holds
     twice or more) and ``base_failed``: too few words, or too many repeated.
     A null text counts as one without words.
+
+    ``__excess`` says how far symbols per word and the share of repeated lines
+    exceed their limits: the product of both ratios, where one within its limit
+    counts as 1.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     bare = F.btrim(text, F.lit(WHITE_SPACE))
@@ -59,29 +69,36 @@ def measure_text(
 
     n_words = F.size("__words").cast("long")
     repeated = F.col("__repeated").cast("long")
+    n_lines = F.size("__text_lines")
+    n_dup_lines = n_lines - F.size(F.array_distinct("__text_lines"))
+    symbol_excess = F.col("__symbols") / F.greatest(n_words, F.lit(1)) / max_symbol_rate
+    line_excess = n_dup_lines / F.greatest(n_lines, F.lit(1)) / max_dup_line_rate
     return steps.select(
         *docs.columns,
         F.struct(
             n_words.alias("n_words"),
             F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
             F.col("__symbols").cast("long").alias("n_symbols"),
-            (F.size("__text_lines") - F.size(F.array_distinct("__text_lines"))).cast("long").alias("n_dup_lines"),
+            n_dup_lines.cast("long").alias("n_dup_lines"),
             repeated.alias("n_repeat_words"),
             ((n_words < min_words) | (100 * repeated > max_repeat_percent * n_words)).alias("base_failed"),
         ).alias("__quality"),
+        (F.greatest(symbol_excess, F.lit(1.0)) * F.greatest(line_excess, F.lit(1.0))).alias("__excess"),
     )
 
 
 def host_verdicts(measured: DataFrame, host_col: str, *, max_failure_rate: float = 0.8) -> DataFrame:
     """``(host, n_docs, n_failed, failure_rate, host_failed)`` for every host, null included.
 
+    A document counts as failed if it fails any rule: the base rules, the limit
+    on symbols or that on repeated lines.
     The rate is shrunk towards the corpus: a beta prior is fitted to the hosts'
     own rates by their mean and variance, so a host with few documents is not
     judged by them alone.  A host fails above ``max_failure_rate``.
     """
     hosts = stored(
         measured.groupBy(F.col(host_col).alias("host")).agg(
-            F.count("*").alias("n_docs"), F.count_if("__quality.base_failed").alias("n_failed")
+            F.count("*").alias("n_docs"), F.count_if(F.col("__quality.base_failed") | (F.col("__excess") > 1)).alias("n_failed")
         ),
         "hosts",
     )
@@ -118,15 +135,22 @@ def judge_documents(
 ) -> DataFrame:
     """``docs`` with two more columns: the struct ``__quality`` and the boolean ``__kept``.
 
-    A document stays if it passes the base rules and its host does not fail.
+    A document that fails the base rules goes, and so does every document of a
+    failing host.  One with too many symbols or repeated lines goes if the odds
+    of a failure at its host, times the cube of its own excess, are above one:
+    a slight excess is forgiven at a clean host, a gross one hardly anywhere.
     Every row gets a verdict, whatever its columns hold; repeated rows get the
     same one.
     """
     measured = stored(measure_text(docs, text_col, **limits), "quality")
-    failed = host_verdicts(measured, host_col, max_failure_rate=max_failure_rate).where("host_failed")
-    failed = failed.select(F.col("host").alias("__host"), F.lit(True).alias("__host_failed"))
-    joined = measured.join(failed, measured[host_col].eqNullSafe(failed["__host"]), "left")
-    kept = ~F.col("__quality.base_failed") & F.col("__host_failed").isNull()
+    hosts = host_verdicts(measured, host_col, max_failure_rate=max_failure_rate)
+    hosts = hosts.select(
+        F.col("host").alias("__host"), F.col("failure_rate").alias("__rate"), F.col("host_failed").alias("__host_failed")
+    )
+    joined = measured.join(hosts, measured[host_col].eqNullSafe(hosts["__host"]), "left")
+    odds = F.col("__rate") / (1 - F.col("__rate"))
+    junk = (F.col("__excess") > 1) & (odds * F.pow("__excess", F.lit(3)) > 1)
+    kept = ~(F.col("__quality.base_failed") | F.col("__host_failed") | junk)
     return joined.select(*docs.columns, "__quality", kept.alias("__kept"))
 
 

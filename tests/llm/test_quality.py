@@ -32,7 +32,8 @@ def measure(text):
 def test_stored_documents(spark, corpus, corpus_texts):
     rows = queries.document_quality(spark, corpus).collect()
     assert {r["doc_id"]: tuple(r)[1:7] for r in rows} == {k: measure(t) for k, t in corpus_texts.items()}
-    assert all(r["kept"] != r["base_failed"] for r in rows)
+    # Every source is mixed: their junk has far too many symbols, and nothing else has any.
+    assert all(r["kept"] == (not r["base_failed"] and 10 * r["n_symbols"] <= r["n_words"]) for r in rows)
 
 
 def test_odd_rows(odd_docs):
@@ -56,6 +57,20 @@ def test_bad_host_loses_all_its_documents(spark):
     assert kept == {"fine": 180, "small": 1, None: 1}
 
 
+def test_own_failures_weigh_with_those_of_the_host(spark):
+    """Junk goes from mixed hosts and clean documents stay; a slight excess is forgiven where little else fails."""
+    good = " ".join(f"w{i}" for i in range(60))
+    symbols = " ".join(f"#w{i}" for i in range(60))
+    lines = "\n".join([good] + [f"same {i % 2}" for i in range(20)])
+    slight = good + " #######"
+    rows = [("mixed", symbols if i < 30 else lines if i < 40 else good) for i in range(200)]
+    rows += [("clean", slight if i < 2 else good) for i in range(200)]
+    rows += [("junk", symbols if i < 195 else good) for i in range(200)]
+    docs = spark.createDataFrame(rows, "source string, text string")
+    kept = quality.drop_poor_documents(docs).groupBy("source", "text").count().collect()
+    assert {tuple(r) for r in kept} == {("mixed", good, 160), ("clean", good, 198), ("clean", slight, 2)}
+
+
 def test_prior_of_equal_hosts_is_bounded(spark):
     hosts = spark.createDataFrame([("a", 10, 5), ("b", 10, 5)], "host string, n_docs long, n_failed long")
     assert quality.beta_prior(hosts) == pytest.approx((50, 50))
