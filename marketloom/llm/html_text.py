@@ -3,7 +3,7 @@
 Markup is stripped to one line per block.  Lines of menus, forms, notices and
 the like are blank, and linked text does not count.  The text length of a
 sliding window of lines surges where the article begins and dives where it
-ends; what stands between is the article.
+ends.  What stands between is the article.
 """
 
 from __future__ import annotations
@@ -42,21 +42,28 @@ BESIDE_NAMES = set(
     "popup promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Elements that group lines; those of the first kind mark an article and weigh more.
+ARTICLES = {"article", "main"}
+BOXES = ARTICLES | {"div", "section", "td"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: A tag that closes an open paragraph, and pairs in which an element ends the one before.
 ENDS_ITSELF = set("li dt dd tr td th option p".split())
 WINDOW = 3
 
 
-def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """The lines of a page, how much of each counts, and which lie in an article element.
+def lines_of(page: str) -> tuple[list[str], list[int], list[tuple[int, ...]], set[int]]:
+    """The lines of a page, how much of each counts, the boxes around each, and which boxes mark articles.
 
-    A part that stands beside the article leaves one blank line, or none inside
+    Boxes are numbered as they open, and 0 is the page.  Text in an article
+    element counts twice, and its links a little.  A part that stands beside the article leaves one blank line, or none inside
     an article element.
     """
     lines: list[str] = []
     counts: list[int] = []
-    inside: list[bool] = []
+    around: list[tuple[int, ...]] = []
+    marked: set[int] = set()
+    boxes = [(0,)]  # the boxes around each open box, and itself
+    n_boxes = 0
     text: list[str] = []
     plain = 0  # characters of the open line outside links
     open_tags: list[str] = []
@@ -68,8 +75,8 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
         line = " ".join(html.unescape("".join(text)).split())
         if line:
             lines.append(line)
-            counts.append(plain)
-            inside.append(articles > 0)
+            counts.append(max(2 * plain, 1) if articles else plain)
+            around.append(boxes[-1])
         text.clear()
         plain = 0
 
@@ -90,7 +97,9 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
                     beside = 0
             else:
                 links -= tag == "a"
-                articles -= tag in ("article", "main")
+                articles -= tag in ARTICLES
+                if tag in BOXES:
+                    boxes.pop()
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -120,49 +129,49 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
             if not articles:
                 lines.append("")
                 counts.append(0)
-                inside.append(False)
+                around.append(boxes[-1])
         else:
             links += tag == "a"
-            articles += tag in ("article", "main")
+            articles += tag in ARTICLES
+            if tag in BOXES:
+                n_boxes += 1
+                boxes.append((*boxes[-1], n_boxes))
+                if tag in ARTICLES:
+                    marked.add(n_boxes)
     add(page[at:])
     end_line()
-    return lines, counts, inside
+    return lines, counts, around, marked
 
 
 def main_text(page: str | None, window: int = WINDOW) -> str:
     """The article of a page: its blocks in order, joined by line ends; empty if there is none.
 
     Character references are decoded and white space within a block becomes one
-    space.  If the page marks articles, only lines inside them count.
+    space.  The span of lines with most text is the article.
     """
-    lines, counts, inside = lines_of(page or "")
-    if any(inside):
-        lines = [line if within else "" for line, within in zip(lines, inside)]
-        counts = [max(count, 1) if within else 0 for count, within in zip(counts, inside)]
-    best, best_size = (0, 0), 0
-    for start, end in surges(counts, window):
-        size = sum(counts[start:end])
-        if size > best_size:
-            best, best_size = (start, end), size
-    if any(inside):
-        best = (0, len(lines))
-    return "\n".join(line for line in lines[slice(*best)] if line)
-
-
-def surges(counts: list[int], window: int) -> list[tuple[int, int]]:
+    lines, counts, around, marked = lines_of(page or "")
+    articles = [max(marked.intersection(boxes), default=0) for boxes in around]
+    spans = surges(counts, articles, window)
+    start, end = max(spans, key=lambda span: sum(counts[slice(*span)]), default=(0, 0))
+    return "\n".join(line for line in lines[start:end] if line)
+
+
+def surges(counts: list[int], articles: list[int], window: int) -> list[tuple[int, int]]:
     """Spans of lines between a surge and the next dive.
 
     A span begins with the first line that counts after ``window`` lines that do
-    not, and ends before the next such gap.
+    not, and ends before the next such gap.  It also ends where an article
+    element begins or ends.
     """
     spans = []
     start = last = None
     for i, count in enumerate(counts):
-        if sum(counts[max(0, i - window + 1) : i + 1]) == 0 and start is not None:
+        if not count:
+            continue
+        if start is not None and (i - last > window or articles[i] != articles[last]):
             spans.append((start, last + 1))
             start = None
-        if count:
-            start, last = (i if start is None else start), i
+        start, last = (i if start is None else start), i
     if start is not None:
         spans.append((start, last + 1))
     return spans

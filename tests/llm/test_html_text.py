@@ -34,6 +34,21 @@ def test_unmarked_page_keeps_its_longest_run():
     assert main_text(page) == TEXT
 
 
+STORY = [f"Paragraph {i} of the story tells at some length what happened next." for i in range(8)]
+
+
+def paragraphs(texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+@pytest.mark.parametrize("page", ["{story}{cards}", "{cards}{story}", "<main>{story}{cards}</main>", "{story}<ul><li>x</ul>{cards}"])
+@pytest.mark.parametrize("n_cards", [1, 4])
+def test_teaser_cards_do_not_replace_the_story(page, n_cards):
+    cards = '<article><h3><a href="b">Other news</a></h3><p>Read on.</p></article>' * n_cards
+    assert main_text(page.format(story=f"<div>{paragraphs(STORY)}</div>", cards=cards)).startswith(STORY[0])
+    assert "Read on." not in main_text(page.format(story=f"<div>{paragraphs(STORY)}</div>", cards=cards))
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "x"), (2, "", None), (3, "no markup at all", ""), (4, "<p>open <b>and < never closed", None), (4, "<!-- cut", None)]
     df = spark.createDataFrame(pages, "page_id long, html string, text string")
