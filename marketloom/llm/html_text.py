@@ -3,13 +3,15 @@
 Markup is stripped to one line per block.  Lines of menus, forms, notices and
 the like are blank, and linked text does not count.  The text length of a
 sliding window of lines surges where the article begins and dives where it
-ends.  What stands between is the article.
+ends.  What stands between is the article, or a part of it where adverts or
+links interrupt it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -147,13 +149,15 @@ def main_text(page: str | None, window: int = WINDOW) -> str:
     """The article of a page: its blocks in order, joined by line ends; empty if there is none.
 
     Character references are decoded and white space within a block becomes one
-    space.  The span of lines with most text is the article.
+    space.  The span of lines with most text is the article; others are kept if
+    they continue it.
     """
     lines, counts, around, marked = lines_of(page or "")
     articles = [max(marked.intersection(boxes), default=0) for boxes in around]
     spans = surges(counts, articles, window)
-    start, end = max(spans, key=lambda span: sum(counts[slice(*span)]), default=(0, 0))
-    return "\n".join(line for line in lines[start:end] if line)
+    if len(spans) > 1:
+        spans = _continued(spans, counts, around, marked)
+    return "\n".join(line for start, end in spans for line in lines[start:end] if line)
 
 
 def surges(counts: list[int], articles: list[int], window: int) -> list[tuple[int, int]]:
@@ -177,6 +181,40 @@ def surges(counts: list[int], articles: list[int], window: int) -> list[tuple[in
     return spans
 
 
+def _continued(
+    spans: list[tuple[int, int]], counts: list[int], around: list[tuple[int, ...]], marked: set[int]
+) -> list[tuple[int, int]]:
+    """The largest span and those that belong to the same text.
+
+    These stand in the same box, or in an article element around it, or hold
+    the text of two of its lines in lines half as long at least.  On a page
+    without boxes, lines half as long are enough.
+    """
+    n_lines = Counter(box for count, boxes in zip(counts, around) if count for box in boxes)
+
+    def held(span: tuple[int, int]) -> tuple[int, float, set[int]]:
+        """The text of a span, that of its average line, and the boxes that hold most of it."""
+        sizes: Counter[int] = Counter()
+        for i in range(*span):
+            for box in around[i]:
+                sizes[box] += counts[i]
+        most = {box for box, size in sizes.items() if 2 * size > sizes[0] and (n_lines[box] > 1 or box in marked or not box)}
+        return sizes[0], sizes[0] / sum(1 for count in counts[slice(*span)] if count), most
+
+    found = [held(span) for span in spans]
+    best = max(found, key=lambda f: f[0])
+    best_line, best_boxes = best[1:]
+    kept = []
+    for span, of_span in zip(spans, found):
+        size, line, boxes = of_span
+        box = max(boxes)
+        same = box == max(best_boxes)
+        dense = 2 * line >= best_line
+        if of_span is best or (box and (same or box in best_boxes & marked)) or (dense and (same or size >= 2 * best_line)):
+            kept.append(span)
+    return kept
+
+
 def _stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in BESIDE and not (tag == "header" and in_article):
         return True

@@ -49,6 +49,19 @@ def test_teaser_cards_do_not_replace_the_story(page, n_cards):
     assert "Read on." not in main_text(page.format(story=f"<div>{paragraphs(STORY)}</div>", cards=cards))
 
 
+def test_heading_beside_its_article_element():
+    assert main_text(f"<main><h1>Title</h1><article>{paragraphs(STORY)}</article></main>") == "\n".join(["Title", *STORY])
+
+
+@pytest.mark.parametrize("gap", ['<div class="ad">Buy!</div>' * 3, '<ul><li><a href="b">See also</a><li><a>More</a><li><a>News</a></ul>'])
+@pytest.mark.parametrize("box", ["<div>{}</div>", "{}", "<div><section>{}</section></div>"])
+@pytest.mark.parametrize("cut", [1, 3, 7])
+def test_gap_within_the_story(gap, box, cut):
+    """Adverts or links in the middle cost neither side; small print after such a gap stays out."""
+    story = box.format(paragraphs(STORY[:cut]) + gap + paragraphs(STORY[cut:]))
+    assert main_text(f"<body>{story}{gap}<div>All rights kept.</div></body>") == "\n".join(STORY)
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "x"), (2, "", None), (3, "no markup at all", ""), (4, "<p>open <b>and < never closed", None), (4, "<!-- cut", None)]
     df = spark.createDataFrame(pages, "page_id long, html string, text string")
