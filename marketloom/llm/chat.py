@@ -9,6 +9,10 @@ system turn and a little of its history.  Only new assistant texts are trained o
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -137,12 +141,11 @@ def _targets(turns: Column, target_role: str) -> Column:
     return F.aggregate(turns, start, step, lambda state: state["spans"])
 
 
-def read_windows(windows: DataFrame) -> DataFrame:
-    """Read formatted windows back: ``(conv_id, turns, trained, formatted_chars)`` per conversation.
+def read_each_window(windows: DataFrame) -> DataFrame:
+    """Read formatted windows back: ``(conv_id, block, window, turns, trained, formatted_chars)`` per window.
 
-    ``turns`` are the roles and texts of all turns in order, each once;
-    ``trained`` is the text under the loss masks, in order.  A conversation's
-    windows are gathered, since both are whole-conversation values.
+    ``turns`` are the roles and texts of the turns that are new in the window, in
+    order; ``trained`` is the text under its loss mask.
     """
     parts = F.filter(F.split("text", "<\\|end\\|>\n", -1), lambda part: part != "")
     new = F.slice(parts, F.col("n_repeated") + 1, F.greatest(F.size(parts) - F.col("n_repeated"), F.lit(0)))
@@ -154,9 +157,26 @@ def read_windows(windows: DataFrame) -> DataFrame:
         ),
     )
     trained = F.transform("targets", lambda span: unescape(F.substr("text", span["start"] + 1, span["length"])))
-    window = F.struct("block", "window", read.alias("turns"), F.array_join(trained, "").alias("trained"))
-    whole = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(window)).alias("windows"), F.sum(F.length("text")).alias("formatted_chars")
+    return windows.select(
+        "conv_id",
+        "block",
+        "window",
+        read.alias("turns"),
+        F.array_join(trained, "").alias("trained"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
+def read_windows(windows: DataFrame) -> DataFrame:
+    """Read whole conversations back: ``(conv_id, turns, trained, formatted_chars)`` per conversation.
+
+    The columns of :func:`read_each_window`, joined in order.  Each conversation
+    becomes one row, so it must fit in memory; :func:`conversation_digests` has
+    no such limit.
+    """
+    window = F.struct("block", "window", "turns", "trained")
+    whole = read_each_window(windows).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(window)).alias("windows"), F.sum("formatted_chars").alias("formatted_chars")
     )
     return whole.select(
         "conv_id",
@@ -166,15 +186,57 @@ def read_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """What each conversation's windows read back as, in counts and digests."""
-    read = read_windows(format_conversations(turns))
+def conversation_digests(turns: DataFrame, **sizes) -> DataFrame:
+    """What each conversation's windows read back as, in counts and digests.
+
+    ``sizes`` are those of :func:`format_conversations`.  The windows of a
+    conversation pass through one task in order, and the digests are updated
+    window by window, so a conversation may be larger than memory.
+    """
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    return read.select(
+    read = read_each_window(format_conversations(turns, **sizes)).select(
         "conv_id",
+        "block",
+        "window",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.array_join(lines, "").cast("binary").alias("turns"),
         F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        F.col("formatted_chars").cast("long").alias("formatted_chars"),
+        F.col("trained").cast("binary").alias("trained"),
+        "formatted_chars",
+    )
+    in_order = read.repartition("conv_id").sortWithinPartitions("conv_id", "block", "window")
+    conv_id = read.select("conv_id").schema[0].dataType.simpleString()
+    return in_order.drop("block", "window").mapInArrow(
+        _digest,
+        f"conv_id {conv_id}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of windows of the same conversation; only its counts and hash states are held."""
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    types = [None, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    state: list | None = None
+
+    def rows(done: list[list]) -> pa.RecordBatch:
+        digested = [[x.hexdigest() if hasattr(x, "hexdigest") else x for x in row] for row in done]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*digested), types)], names)
+
+    for batch in batches:
+        types[0] = batch.schema.field("conv_id").type
+        done = []
+        for window in zip(*batch.columns):
+            conv, n_turns, said, loss_chars, trained, formatted_chars = (value.as_py() for value in window)
+            if state is None or state[0] != conv:
+                if state:
+                    done.append(state)
+                state = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+            state[1] += n_turns
+            state[2].update(said)
+            state[3] += loss_chars
+            state[4].update(trained)
+            state[5] += formatted_chars
+        if done:
+            yield rows(done)
+    if state:
+        yield rows([state])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
-from marketloom.llm.chat import format_conversations, read_windows
+from marketloom.llm.chat import conversation_digests, format_conversations, read_windows
 
 COLUMNS = "conv_id long, turn int, role string, text string"
 
@@ -32,6 +33,32 @@ def test_every_turn_comes_back_once(spark):
     }
 
 
+def test_digests_hold_no_conversation_whole(spark):
+    """The windows pass in small batches, and no aggregate gathers more than the turns of one."""
+    turns = made_up_turns()
+    df = spark.createDataFrame(turns, COLUMNS).repartition(4)
+    expected = {}
+    for conv, turn, role, text in sorted(turns, key=lambda r: (r[0] or -1, r[1] or 0, r[2] or "", r[3] or "")):
+        expected.setdefault(conv, []).append((role or "", text or ""))
+    rows_at_once = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_at_once)
+    spark.conf.set(rows_at_once, "3")
+    try:
+        digests = conversation_digests(df, budget=400, history=100)
+        rows = digests.collect()
+    finally:
+        spark.conf.set(rows_at_once, before)
+    assert len(rows) == len(expected)
+    for row in rows:
+        said = expected[row["conv_id"]]
+        trained = "".join(text for role, text in said if role == "assistant")
+        assert row["n_turns"] == len(said) and row["loss_chars"] == len(trained)
+        assert row["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest()
+        assert row["loss_sha256"] == hashlib.sha256(trained.encode()).hexdigest()
+    plan = digests._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") == 1
+
+
 def test_windows_keep_the_system_turn_and_their_budget(spark):
     turns = [(1, 0, "system", "be kind")] + [(1, t, "assistant" if t % 2 == 0 else "user", "y" * 60) for t in range(1, 40)]
     windows = format_conversations(spark.createDataFrame(turns, COLUMNS), budget=500, history=200).collect()
