@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import byte_pair_encoding, html_text, line_dedup, near_duplicates, packing, quality, token_files
-from marketloom.llm import toxicity, vector_search
+from marketloom.llm import byte_pair_encoding, html_text, language_id, line_dedup, near_duplicates, packing, quality
+from marketloom.llm import token_files, toxicity, vector_search
 from marketloom.llm.storage import read_table
 from marketloom.session import new_run_dir
 
@@ -136,3 +136,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", in_test_split().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from those outside the test split."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.fit_languages(docs.where(~in_test_split()))
+    found = language_id.predict_languages(docs, model, carry=["doc_id"])
+    return found.select(
+        "doc_id",
+        in_test_split().alias("held_out"),
+        F.col("__lang").alias("lang_pred"),
+        F.col("__score").alias("score"),
+        F.col("__ambiguous").alias("ambiguous"),
+    )
