@@ -1,18 +1,13 @@
-"""Streaming bar jobs over the trade feed.
+"""One-second bars from the trade feed, as a stream.
 
-``run_second_bars_stream`` follows the collector: each micro-batch rolls its
-trades into per-company one-second bars and appends them, stamped with the
-batch number as ``push_count``.  Late trades are never dropped: a trade for a
-second already written in an earlier batch starts a new row for that second.
-Each batch overwrites only its own ``push_count`` partition, so a batch that
-is retried after a failure replaces its bars instead of duplicating them,
-and the checkpoint makes a restart resume where the last run stopped.
+The job follows the collector: each micro-batch rolls its trades into per-company
+one-second bars and appends them, stamped with the batch number as ``push_count``.
+Late trades are never dropped: a trade for a second that an earlier batch has
+written starts a new row for that second.
 
-Frames are remembered by number and arrival hour, so copies count once.
-
-``run_minute_bars_stream`` is the event-time variant: one-minute OHLCV bars
-in exchange-time order, each written once its lateness allowance has passed.
-A trade that comes after that is set aside in its own table.
+Bars lie by the hour of their trades, so a batch reads and writes only the hours it
+touches.  A batch that is retried after a failure replaces its own bars, and the
+checkpoint makes a restart resume where the last run stopped.
 """
 
 from __future__ import annotations
@@ -23,57 +18,17 @@ from pyspark.sql import functions as F
 from marketloom.functions.decode import object_keys
 from marketloom.operators import trades
 from marketloom.operators.sinks import replace_partitions
-from marketloom.schemas import FRAME_PAYLOAD, TRADE_FRAMES
-from marketloom.session import is_directory, new_run_dir, use_utc
-from marketloom.sources.tables import read_path, read_table, table_path
+from marketloom.schemas import FRAME_PAYLOAD
+from marketloom.session import new_run_dir
+from marketloom.sources.tables import read_table
 from marketloom.sources.watchlist import keep_tracked, watchlist
+from marketloom.streaming.frames import landed_frames_stream, merge_seen, new_frames, note_frames, start_stream
+from marketloom.streaming.hour_tables import hour_of, merge_parts, read_hours, write_batch
 
 BAR_COLUMNS = ["company", "seconds_timestamp", "price", "volume", "push_count"]
-
-def read_frames_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 1000
-) -> DataFrame:
-    """Frames landed as Parquet files under ``folder`` (sub-folders included),
-    read as a stream with the declared schema.  Files may land in any order."""
-    use_utc(spark)
-    return (
-        spark.readStream.schema(TRADE_FRAMES)
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
-
-
-def landed_frames_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The ``trade_frames`` table of a tables folder as a stream, whether it is
-    stored as one Parquet file or as a folder of part files."""
-    path = table_path(tables, "trade_frames")
-    if is_directory(spark, path):
-        return read_frames_stream(spark, path)
-    return read_frames_stream(spark, tables, "trade_frames.parquet")
-
-
-def new_frames(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
-    """The frames of a micro-batch that no earlier batch had, each once.
-
-    Their numbers are noted in the table at ``seen_path``, by batch and arrival
-    hour.  Copies of a frame share its arrival time, so only the hours of this
-    batch are read, and a copy is known however late it lands.  What the same
-    batch noted before a failure does not count.
-    """
-    hour = F.floor(F.unix_timestamp("received_at") / 3600)
-    frames = batch.dropDuplicates(["frame_seq"]).withColumn("hour", hour)
-    if batch_id:
-        hours = [r["hour"] for r in frames.select("hour").distinct().collect()]
-        seen = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path)
-        seen = seen.where(F.col("hour").isin(hours) & (F.col("push_count") < batch_id))
-        frames = frames.join(seen, ["hour", "frame_seq"], "left_anti")
-    return frames
-
-
-def _of_batch(df: DataFrame, batch_id: int, column: str = "push_count") -> DataFrame:
-    return df.withColumn(column, F.lit(batch_id).cast("long"))
+STORED_BARS = (
+    "company string, seconds_timestamp bigint, volume double, price double, frame_seq bigint, pos int, push_count bigint"
+)
 
 
 def write_batch_bars(batch: DataFrame, batch_id: int, watch: DataFrame, out_dir: str) -> None:
@@ -83,36 +38,36 @@ def write_batch_bars(batch: DataFrame, batch_id: int, watch: DataFrame, out_dir:
     had a trade which arrived later, the new row repeats its price, so the row
     of the greatest ``push_count`` always has the last price.
     """
-    frames = new_frames(batch, batch_id, f"{out_dir}/seen_frames").persist()
+    spark, bars_path, seen_path = batch.sparkSession, f"{out_dir}/realtime_prices", f"{out_dir}/seen_frames"
+    number = F.lit(batch_id).cast("long").alias("push_count")
+    frames = new_frames(batch, batch_id, seen_path).persist()
     try:
         undecodable = frames.where(
             object_keys(F.col("payload")).isNull()
             | F.from_json(F.col("payload"), FRAME_PAYLOAD)["type"].isNull()
         ).drop("hour")
-        replace_partitions(_of_batch(undecodable, batch_id), f"{out_dir}/frame_quarantine", ["push_count"])
+        replace_partitions(undecodable.select("*", number), f"{out_dir}/frame_quarantine", ["push_count"])
         replace_partitions(
-            _of_batch(trades.rejected_trades(frames), batch_id), f"{out_dir}/trade_quarantine", ["push_count"]
+            trades.rejected_trades(frames).select("*", number), f"{out_dir}/trade_quarantine", ["push_count"]
         )
         ticks = keep_tracked(trades.decode_ticks(frames), watch)
         last = F.max_by(F.struct("price", "frame_seq", "pos"), F.struct("frame_seq", "pos"))
         bars = ticks.groupBy("company", "seconds_timestamp").agg(last.alias("last"), F.sum("volume").alias("volume"))
-        if batch_id:
-            bars = _with_later_prices(bars, batch_id, f"{out_dir}/realtime_prices")
-        bars = bars.select("company", "seconds_timestamp", "volume", "last.*")
-        replace_partitions(_of_batch(bars, batch_id), f"{out_dir}/realtime_prices", ["push_count"])
-        seen = _of_batch(frames.select("frame_seq", "hour"), batch_id)
-        replace_partitions(seen, f"{out_dir}/seen_frames", ["push_count", "hour"])
+        bars = bars.withColumn("hour", hour_of(F.col("seconds_timestamp"))).persist()
+        hours = [r["hour"] for r in bars.select("hour").distinct().collect()]
+        final = with_later_prices(bars, read_hours(spark, bars_path, STORED_BARS, hours, before=batch_id))
+        final = final.select("company", "seconds_timestamp", "volume", "last.*", number, "hour")
+        write_batch(final.repartition("hour"), bars_path, batch_id)
+        bars.unpersist()
+        note_frames(frames, batch_id, seen_path)
+        merge_parts(spark, bars_path, STORED_BARS, hours, batch_id)
+        merge_seen(spark, seen_path, batch_id)
     finally:
         frames.unpersist()
 
 
-def _with_later_prices(bars: DataFrame, batch_id: int, bars_path: str) -> DataFrame:
-    """Replace the last trade of a bar where an earlier batch stored one that arrived later."""
-    least, most = bars.agg(F.min("seconds_timestamp"), F.max("seconds_timestamp")).first()
-    stored = bars.sparkSession.read.schema(STORED_BARS).parquet(bars_path)
-    stored = stored.where(
-        (F.col("push_count") < batch_id) & F.col("seconds_timestamp").between(F.lit(least), F.lit(most))
-    )
+def with_later_prices(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """Replace the last trade of a bar where a stored one of that second arrived later."""
     before = stored.groupBy("company", "seconds_timestamp").agg(
         F.max_by(F.struct("price", "frame_seq", "pos"), F.struct("frame_seq", "pos")).alias("before")
     )
@@ -122,13 +77,6 @@ def _with_later_prices(bars: DataFrame, batch_id: int, bars_path: str) -> DataFr
     return joined.withColumn("last", F.when(later, F.col("before")).otherwise(F.col("last"))).drop("before")
 
 
-SEEN_SCHEMA = "frame_seq bigint, push_count bigint, hour bigint"
-STORED_BARS = (
-    "company string, seconds_timestamp bigint, volume double, price double, frame_seq bigint, pos int, "
-    "push_count bigint"
-)
-
-
 def run_second_bars_stream(
     spark: SparkSession,
     frames: DataFrame,
@@ -138,7 +86,7 @@ def run_second_bars_stream(
 ):
     """Start the one-second bar stream; returns the :class:`StreamingQuery`.
 
-    Bars go to ``out_dir/realtime_prices`` (partitioned by ``push_count``),
+    Bars go to ``out_dir/realtime_prices`` (see :func:`stored_bars`),
     undecodable frames to ``out_dir/frame_quarantine``, unusable trades to
     ``out_dir/trade_quarantine`` and the checkpoint to ``out_dir/_checkpoint``.
     ``trigger`` defaults to ``availableNow``.  No frame is dropped for
@@ -149,16 +97,12 @@ def run_second_bars_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_bars(batch, batch_id, watch, out_dir)
 
-    return _start(frames, handle, out_dir, trigger)
+    return start_stream(frames, handle, out_dir, trigger)
 
 
-def _start(frames: DataFrame, handle, out_dir: str, trigger: dict | None):
-    return (
-        frames.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def stored_bars(spark: SparkSession, out_dir: str, hours: list[int] | None = None) -> DataFrame:
+    """The bars that a stream has written to ``out_dir``, of all hours or the given ones."""
+    return read_hours(spark, f"{out_dir}/realtime_prices", STORED_BARS, hours).select(*BAR_COLUMNS)
 
 
 def realtime_bars_stream(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -169,93 +113,5 @@ def realtime_bars_stream(spark: SparkSession, tables: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "realtime_bars_stream")
     frames = landed_frames_stream(spark, tables)
     watch = watchlist(read_table(spark, tables, "symbols"))
-    query = run_second_bars_stream(spark, frames, watch, out)
-    query.awaitTermination()
-    return read_path(spark, f"{out}/realtime_prices", "realtime_prices").select(*BAR_COLUMNS)
-
-
-def write_batch_minutes(batch: DataFrame, batch_id: int, watch: DataFrame, out_dir: str, lateness: int) -> None:
-    """Add one micro-batch to the open minutes and close those that are due.
-
-    Trades of open minutes are stored as of every batch, so a batch that is
-    retried starts from what the one before it left.
-    """
-    spark = batch.sparkSession
-    frames = new_frames(batch, batch_id, f"{out_dir}/seen_frames").persist()
-    try:
-        closed_to = None
-        if batch_id:
-            progress = spark.read.schema("closed_to bigint, batch bigint").parquet(f"{out_dir}/progress")
-            closed_to = progress.where(F.col("batch") < batch_id).agg(F.max("closed_to")).first()[0]
-        arrived = frames.agg(F.max(F.unix_timestamp("received_at"))).first()[0]
-        due = max((t for t in (closed_to, arrived and arrived - lateness) if t is not None), default=None)
-
-        ticks = keep_tracked(trades.decode_ticks(frames), watch)
-        ticks = ticks.withColumn("minute", trades.millis_to_minute(F.col("t_ms")))
-        ends = F.col("minute") + 60
-        late = F.unix_timestamp("received_at") > ends + lateness
-        if closed_to is not None:
-            late = late | (ends <= closed_to)
-        live = ticks.where(~late).select(*OPEN_COLUMNS)
-        if batch_id:
-            stored = spark.read.schema(OPEN_TRADES).parquet(f"{out_dir}/open_trades")
-            live = live.unionByName(stored.where(F.col("batch") == batch_id - 1).select(*OPEN_COLUMNS))
-        is_due = ends <= F.lit(due).cast("long") if due is not None else F.lit(False)
-        seen = _of_batch(frames.select("frame_seq", "hour"), batch_id)
-        for df, name in (
-            (trades.minute_bars(live.where(is_due)), "minute_bars"),
-            (ticks.where(late).select("company", "minute", "t_ms", "price", "volume"), "late_trades"),
-            (live.where(~is_due), "open_trades"),
-            (spark.range(1).select(F.lit(due).cast("long").alias("closed_to")), "progress"),
-        ):
-            replace_partitions(_of_batch(df, batch_id, "batch"), f"{out_dir}/{name}", ["batch"])
-        replace_partitions(seen, f"{out_dir}/seen_frames", ["push_count", "hour"])
-    finally:
-        frames.unpersist()
-
-
-def run_minute_bars_stream(
-    spark: SparkSession,
-    frames: DataFrame,
-    watch: DataFrame,
-    out_dir: str,
-    lateness: int = 120,
-    trigger: dict | None = None,
-):
-    """Start the event-time one-minute bar stream; returns the query.
-
-    A minute is closed once a frame has arrived ``lateness`` seconds after its
-    end.  Closed bars go to ``out_dir/minute_bars`` and the trades of open minutes
-    to ``out_dir/open_trades``.  A trade that arrived later than that, or that
-    landed when its minute was closed, goes to ``out_dir/late_trades``.  All are
-    partitioned by batch; together they hold every tracked trade once.
-    """
-    watch = watch.persist()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_minutes(batch, batch_id, watch, out_dir, lateness)
-
-    return _start(frames, handle, out_dir, trigger)
-
-
-OPEN_COLUMNS = ["company", "minute", "frame_seq", "pos", "t_ms", "price", "volume"]
-OPEN_TRADES = (
-    "company string, minute bigint, frame_seq bigint, pos int, t_ms bigint, price double, volume double, batch bigint"
-)
-
-
-def realtime_minute_bars_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the landed feed into event-time minute bars and return the closed bars."""
-    out = new_run_dir(spark, "realtime_minute_bars_stream")
-    frames = landed_frames_stream(spark, tables)
-    watch = watchlist(read_table(spark, tables, "symbols"))
-    query = run_minute_bars_stream(spark, frames, watch, out)
-    query.awaitTermination()
-    return spark.read.schema(CLOSED_MINUTE_SCHEMA).parquet(f"{out}/minute_bars").drop("batch")
-
-
-CLOSED_MINUTE_SCHEMA = (
-    "company string, minute bigint, open double, high double, low double, close double, "
-    "volume double, trades bigint, batch bigint"
-)
-LATE_TRADE_SCHEMA = "company string, minute bigint, t_ms bigint, price double, volume double, batch bigint"
+    run_second_bars_stream(spark, frames, watch, out).awaitTermination()
+    return stored_bars(spark, out)

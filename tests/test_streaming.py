@@ -15,7 +15,8 @@ from marketloom.plans import trades
 from marketloom.schemas import TRADE_FRAMES
 from marketloom.sources.tables import read_path, read_table
 from marketloom.sources.watchlist import keep_tracked, watchlist
-from marketloom.streaming import bars
+from marketloom.streaming import bars, hour_tables, minutes
+from marketloom.streaming.frames import SEEN, joined_ranges, read_frames_stream
 from tests.builders import frame, symbols, ts
 
 T0 = ts("2025-06-02T10:00:00")
@@ -65,14 +66,14 @@ def test_stream_equals_trades_and_survives_restart(spark):
     first, second = _frames(0, 40), _frames(40, 40)
     _land(spark, f"{landing}/in", first[:20], "part-0")
     _land(spark, f"{landing}/in", first[20:] + first[:3], "part-1")  # three frames land twice
-    q = bars.run_second_bars_stream(spark, bars.read_frames_stream(spark, f"{landing}/in"), watch, out)
+    q = bars.run_second_bars_stream(spark, read_frames_stream(spark, f"{landing}/in"), watch, out)
     q.awaitTermination()
     table = read_path(spark, f"{out}/realtime_prices", "realtime_prices")
     _check(table, _expected(first))
     # Restart from the checkpoint with one more landed file: only the new
     # frames are processed and nothing is duplicated or lost.
     _land(spark, f"{landing}/in", second, "part-2")
-    q = bars.run_second_bars_stream(spark, bars.read_frames_stream(spark, f"{landing}/in"), watch, out)
+    q = bars.run_second_bars_stream(spark, read_frames_stream(spark, f"{landing}/in"), watch, out)
     q.awaitTermination()
     table = read_path(spark, f"{out}/realtime_prices", "realtime_prices")
     _check(table, _expected(first + second))
@@ -106,14 +107,14 @@ def test_minute_stream_closes_minutes_and_sets_late_trades_aside(spark):
     third = [(5, at(360), frame(("A", 99.0, m0 + 30_000, 7.0), ("A", 21.0, m0 + 360_000, 1.0)))]
     for i, rows in enumerate([first, second, third]):
         _land(spark, f"{landing}/in", rows, f"part-{i}")
-    q = bars.run_minute_bars_stream(spark, bars.read_frames_stream(spark, f"{landing}/in"), watch, out)
+    q = minutes.run_minute_bars_stream(spark, read_frames_stream(spark, f"{landing}/in"), watch, out)
     q.awaitTermination()
-    closed = {r.minute: r for r in spark.read.parquet(f"{out}/minute_bars").collect()}
+    closed = {r.minute: r for r in minutes.minute_bars(spark, out).where("closed").collect()}
     bar = closed[m0 // 1000]
     # Exchange-time order: open is the 5 s trade, close the 50 s trade, even
     # though the 15 s trade arrived after the 20 s one.
     assert (bar.open, bar.high, bar.low, bar.close, bar.volume, bar.trades) == (10.0, 12.0, 9.0, 11.0, 7.0, 4)
-    late = [(r.minute, r.price, r.volume) for r in spark.read.parquet(f"{out}/late_trades").collect()]
+    late = [(r.minute, r.price, r.volume) for r in minutes.late_trades(spark, out).collect()]
     assert late == [(m0 // 1000, 99.0, 7.0)]
 
 
@@ -130,7 +131,7 @@ def test_feed_of_many_files_loses_nothing(spark, data_dir):
     tables, folder = str(data_dir / "sf0.001"), tempfile.mkdtemp(prefix="feed-")
     _shuffled_feed(spark, tables, folder)
     watch = watchlist(read_table(spark, tables, "symbols"))
-    frames = bars.read_frames_stream(spark, f"{folder}/trade_frames.parquet", max_files=1)
+    frames = read_frames_stream(spark, f"{folder}/trade_frames.parquet", max_files=1)
     bars.run_second_bars_stream(spark, frames, watch, f"{folder}/seconds").awaitTermination()
     table = read_path(spark, f"{folder}/seconds/realtime_prices", "realtime_prices")
     got = table.groupBy("company", "seconds_timestamp").agg(
@@ -141,12 +142,104 @@ def test_feed_of_many_files_loses_nothing(spark, data_dir):
     assert table.select("push_count").distinct().count() == 4
     assert as_rows(got) == as_rows(expected)
 
-    frames = bars.read_frames_stream(spark, f"{folder}/trade_frames.parquet", max_files=1)
-    bars.run_minute_bars_stream(spark, frames, watch, f"{folder}/minutes").awaitTermination()
-    closed = spark.read.parquet(f"{folder}/minutes/minute_bars").agg(F.sum("trades")).first()[0]
-    late = spark.read.parquet(f"{folder}/minutes/late_trades").count()
-    still_open = spark.read.parquet(f"{folder}/minutes/open_trades").where("batch = 3").count()
-    assert closed + late + still_open == keep_tracked(trades.trade_ticks(spark, tables), watch).count()
+
+def _as_rows(df):
+    """Rows in order, with sums rounded: their last digits depend on the order of adding."""
+    return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
+def _plain_alerts(bars_, threshold):
+    """Every closed bar against the one before it, company by company."""
+    out, last = [], {}
+    for r in sorted(bars_, key=lambda r: (r.company, r.minute)):
+        before = last.get(r.company)
+        if before and before.close > 0 and abs(r.close / before.close - 1) >= threshold:
+            out.append((r.company, r.minute, before.minute, before.close, r.close, r.close / before.close - 1))
+        last[r.company] = r
+    return out
+
+
+def test_minutes_and_alerts_do_not_depend_on_files(spark, data_dir):
+    """The same feed as one file, cut by frame number, and shuffled; the cut feeds come one file a batch."""
+    tables = str(data_dir / "sf0.001")
+    watch = watchlist(read_table(spark, tables, "symbols"))
+    feed = read_table(spark, tables, "trade_frames")
+    results = []
+    for parts in (feed.coalesce(1), feed.repartitionByRange(4, "frame_seq"), feed.repartition(4, "frame_seq")):
+        folder = tempfile.mkdtemp(prefix="feed-")
+        parts.write.parquet(f"{folder}/in")
+        out = f"{folder}/out"
+        frames = read_frames_stream(spark, f"{folder}/in", max_files=1)
+        minutes.run_minute_bars_stream(spark, frames, watch, out, threshold=0.002).awaitTermination()
+        results.append([_as_rows(t(spark, out)) for t in (minutes.minute_bars, minutes.late_trades, minutes.price_alerts)])
+        if len(results) > 1:
+            continue
+        built = minutes.minute_bars(spark, out).collect()
+        ticks = keep_tracked(trades.trade_ticks(spark, tables), watch)
+        assert sum(r.trades for r in built) + len(results[0][1]) == ticks.count()
+        assert results[0][2] == [
+            tuple(round(v, 6) if isinstance(v, float) else v for v in r)
+            for r in _plain_alerts([r for r in built if r.closed], 0.002)
+        ]
+    assert len(results[0][2]) > 20
+    assert results[0] == results[1] == results[2]
+
+
+def _minute_feed(prices):
+    """A made-up feed: one trade of A in each given minute, arriving at once."""
+    start = 1748858400
+    return [
+        (i, T0 + dt.timedelta(minutes=m), frame(("A", p, (start + 60 * m) * 1000, 1.0))) for i, (m, p) in enumerate(prices)
+    ]
+
+
+def test_an_older_trade_revises_both_alerts_around_it(spark):
+    """Bars hours and days apart; the one between two others lands last, after a restart."""
+    watch = spark.createDataFrame([("A",)], "company string")
+    rows = _minute_feed([(0, 100.0), (1, 100.0), (400, 120.0), (401, 120.0), (6000, 60.0), (6001, 60.0), (9000, 60.0)])
+    folder = tempfile.mkdtemp(prefix="feed-")
+    seen = []
+    for name, some in (("a", rows[:2] + rows[4:]), ("b", rows[2:3]), ("c", rows[3:4] + rows[:3])):
+        _land(spark, f"{folder}/in", some, name)
+        frames = read_frames_stream(spark, f"{folder}/in")
+        minutes.run_minute_bars_stream(spark, frames, watch, f"{folder}/out", threshold=0.1).awaitTermination()
+        alerts = minutes.price_alerts(spark, f"{folder}/out").orderBy("minute").collect()
+        seen.append([((r.minute - 1748858400) // 60, (r.prev_minute - 1748858400) // 60, r.close, r.prev_close) for r in alerts])
+    assert seen == [
+        [(6000, 1, 60.0, 100.0)],
+        [(400, 1, 120.0, 100.0), (6000, 400, 60.0, 120.0)],
+        [(400, 1, 120.0, 100.0), (6000, 401, 60.0, 120.0)],
+    ]
+    # Nothing is written twice: one row raised at first, two by the second file, one by the third.
+    written = hour_tables.read_hours(spark, f"{folder}/out/price_alerts", minutes.ALERTS)
+    assert sorted(r.revision for r in written.collect()) == [0, 1, 1, 2]
+
+
+def test_hours_are_merged_and_read_alone(spark, scratch):
+    """Many batches in one hour become one folder; a batch opens only the hours it touches."""
+    path, schema = f"{scratch}/t", "first bigint, last bigint, latest bigint"
+    for batch in range(5):
+        rows = [(hour, batch * 10, batch * 10 + 9, batch) for hour in (1, 2)]
+        hour_tables.write_batch(spark.createDataFrame(rows, "hour bigint, " + schema), path, batch)
+    hour_tables.merge_parts(spark, path, schema, [1], 4, joined_ranges, most=3)
+    assert hour_tables.stored_hours(spark, path) == [1, 2]
+    read = hour_tables.read_hours(spark, path, schema, [1])
+    assert sorted(map(tuple, read.collect())) == [(0, 39, 3), (40, 49, 4)]
+    files = read.inputFiles()
+    assert len(files) == 2 and all("hour=1" in f for f in files)
+    assert hour_tables.read_hours(spark, path, schema, [2], before=2).count() == 2
+    assert hour_tables.read_hours(spark, path, schema, [7]).count() == 0
+
+
+def test_seen_frames_take_few_rows(spark, scratch):
+    """A copy that lands hours late counts once, and a feed without gaps is remembered as a few ranges."""
+    watch = spark.createDataFrame([("A",)], "company string")
+    rows = _frames(0, 3000)
+    for name, some in (("a", rows[:2000]), ("b", rows[2000:] + rows[:5])):
+        _land(spark, f"{scratch}/in", some, name)
+        bars.run_second_bars_stream(spark, read_frames_stream(spark, f"{scratch}/in"), watch, f"{scratch}/out").awaitTermination()
+    assert bars.stored_bars(spark, f"{scratch}/out").agg(F.sum("volume")).first()[0] == sum(1.0 + i for i in range(3000))
+    assert hour_tables.read_hours(spark, f"{scratch}/out/seen_frames", SEEN).count() == 2
 
 
 def test_bad_elements_cost_only_themselves(spark):
