@@ -98,7 +98,7 @@ def joined_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
 
 def latest_arrival(spark: SparkSession, seen_path: str, before: int) -> int | None:
     """When the latest frame of the batches under ``before`` arrived, in epoch microseconds."""
-    for hour in reversed(stored_hours(spark, seen_path)):
+    for hour in reversed(stored_hours(spark, seen_path) if before > 0 else []):
         latest = read_hours(spark, seen_path, SEEN, [hour], before).agg(F.max("latest")).first()[0]
         if latest is not None:
             return latest

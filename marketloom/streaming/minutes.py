@@ -81,7 +81,7 @@ def write_batch_minutes(
     try:
         ticks = keep_tracked(trades.decode_ticks(frames), watch)
         ticks = ticks.withColumn("minute", trades.millis_to_minute(F.col("t_ms")))
-        ticks = ticks.withColumn("hour", hour_of(F.col("minute")))
+        ticks = ticks.withColumn("hour", hour_of(F.col("minute"))).persist()
         late = F.unix_micros("received_at") > (F.col("minute") + 60 + lateness) * 1_000_000
         set_aside = ticks.where(late).select(*LATE_COLUMNS, "hour")
         write_batch(set_aside.repartition("hour"), f"{out_dir}/late_trades", batch_id)
@@ -94,6 +94,7 @@ def write_batch_minutes(
             closed = [closed_to(latest_arrival(spark, seen_path, b), lateness) for b in (batch_id, batch_id + 1)]
             revise_alerts(spark, bars_path, alerts_path, batch_id, own, hours, *closed, threshold)
         own.unpersist()
+        ticks.unpersist()
         merge_parts(spark, bars_path, PARTIAL_BARS, hours, batch_id, combined_bars)
         merge_parts(spark, alerts_path, ALERTS, hours, batch_id, latest_alerts)
         merge_parts(spark, f"{out_dir}/late_trades", LATE_TRADES, hours, batch_id)
@@ -120,106 +121,68 @@ def revise_alerts(
 ) -> None:
     """Write the alerts that a batch raises, changes or takes back.
 
-    Only closed bars that the batch changed or closed, and those next to them, are looked
-    at.  ``hours`` are those of its partial bars ``own``.
+    Only closed bars that the batch changed or closed, and those next to them, are judged.
+    ``hours`` are those of its partial bars ``own``.
     """
     if closed_now is None:
         return
     known = stored_hours(spark, bars_path)
     if closed_before is not None:
         hours = hours | {h for h in known if closed_before - 60 < (h + 1) * 3600 and h * 3600 < closed_now}
-    changed = own.select("company", "minute", "last", F.lit(True).alias("changed"))
-    stored = read_hours(spark, bars_path, PARTIAL_BARS, hours, before=batch_id)
-    bars = stored.select("company", "minute", "last", F.lit(False).alias("changed")).unionByName(changed)
-    bars = bars.where(F.col("minute") + 60 <= closed_now).groupBy("company", "minute").agg(
-        F.max("last")["price"].alias("close"), F.max("changed").alias("changed")
-    )
     newly_closed = F.lit(True) if closed_before is None else F.col("minute") + 60 > closed_before
-    bars = bars.withColumns({"changed": F.col("changed") | newly_closed, "hour": hour_of(F.col("minute"))})
-    order = Window.partitionBy("company", "hour").orderBy("minute")
-    bars = bars.withColumns(
-        {
-            "prev_minute": F.lag("minute").over(order),
-            "prev_close": F.lag("close").over(order),
-            "prev_changed": F.lag("changed").over(order),
-            "next_minute": F.lead("minute").over(order),
-        }
-    ).persist()
-
-    pair = ["company", "minute", "close", "prev_minute", "prev_close"]
-    within = bars.where("prev_minute is not null and (changed or prev_changed)").select(*pair)
-    firsts = bars.where("changed and prev_minute is null").select("company", "hour", "minute", "close")
-    lasts = bars.where("changed and next_minute is null").select("company", "hour", "minute", "close")
-    before = _neighbours(spark, bars_path, firsts, known, closed_now, earlier=True).select(
-        "company", "minute", "close", F.col("found.minute").alias("prev_minute"), F.col("found.close").alias("prev_close")
-    )
-    after = _neighbours(spark, bars_path, lasts, known, closed_now, earlier=False).select(
-        "company", F.col("found.minute").alias("minute"), F.col("found.close").alias("close"),
-        F.col("minute").alias("prev_minute"), F.col("close").alias("prev_close"),
-    )
+    changed = own.select("company", "minute", "last", F.lit(True).alias("changed"))
+
+    def bars_in_order(spans: list[list[int]], companies: DataFrame | None = None) -> DataFrame:
+        """Closed bars of some spans of hours, each beside the one before it in its span."""
+        read = {h for span in spans for h in span}
+        bars = read_hours(spark, bars_path, PARTIAL_BARS, read, before=batch_id)
+        bars = bars.select("company", "minute", "last", F.lit(False).alias("changed")).unionByName(changed)
+        if companies is not None:
+            bars = bars.join(companies, "company", "left_semi")
+        bars = bars.where(F.col("minute") + 60 <= closed_now).groupBy("company", "minute").agg(
+            F.max("last")["price"].alias("close"), F.max("changed").alias("changed")
+        )
+        ends = [(h, i, span[0] > known[0], span[-1] < known[-1]) for i, span in enumerate(spans) for h in span]
+        ends = spark.createDataFrame(ends, "hour long, span int, more_before boolean, more_after boolean")
+        bars = bars.withColumns({"changed": F.col("changed") | newly_closed, "hour": hour_of(F.col("minute"))})
+        order = Window.partitionBy("company", "span").orderBy("minute")
+        before = {f"prev_{c}": F.lag(c).over(order) for c in ("minute", "close", "changed")}
+        return bars.join(ends, "hour").withColumns({**before, "next_minute": F.lead("minute").over(order)})
+
+    spans = hour_spans(known, hours)
+    bars = bars_in_order(spans).persist()
+    if spans != [known]:
+        # Companies with no bar in the hours around a changed one are looked up in all hours.
+        cut = "changed and (prev_minute is null and more_before or next_minute is null and more_after)"
+        rare = bars.where(cut).select("company").distinct()
+        if not rare.isEmpty():
+            bars = bars.join(rare, "company", "left_anti").unionByName(bars_in_order([known], rare))
+
+    pairs = bars.where("prev_minute is not null and (changed or prev_changed)")
     change = F.when(F.col("prev_close") > 0, F.col("close") / F.col("prev_close") - 1)
-    judged = within.unionByName(before).unionByName(after).distinct().withColumn("change", change)
+    judged = pairs.withColumn("change", change).select(*ALERT_COLUMNS, "hour")
     judged = judged.withColumn("raised", F.coalesce(F.abs("change") >= threshold, F.lit(False)))
-    judged = judged.withColumn("hour", hour_of(F.col("minute"))).persist()
-
-    touched = [r["hour"] for r in judged.select("hour").distinct().collect()]
-    old = latest_alerts(read_hours(spark, alerts_path, ALERTS, touched, before=batch_id))
-    old = old.select("company", "minute", F.struct("raised", "prev_minute", "prev_close", "close").alias("old"))
-    differs = ~F.struct("raised", "prev_minute", "prev_close", "close").eqNullSafe(F.col("old"))
+    judged_hours = [r["hour"] for r in judged.select("hour").distinct().collect()] if batch_id else []
+    values = F.struct("raised", "prev_minute", "prev_close", "close")
+    old = latest_alerts(read_hours(spark, alerts_path, ALERTS, judged_hours, before=batch_id))
+    news = judged.join(old.select("company", "minute", values.alias("old")), ["company", "minute"], "left")
     was_raised = F.coalesce(F.col("old.raised"), F.lit(False))
-    news = judged.join(old, ["company", "minute"], "left").where((F.col("raised") | was_raised) & differs)
+    news = news.where((F.col("raised") | was_raised) & ~values.eqNullSafe(F.col("old")))
     news = news.select(*ALERT_COLUMNS, "raised", F.lit(batch_id).cast("long").alias("revision"), "hour")
     write_batch(news.repartition("hour"), alerts_path, batch_id)
-    judged.unpersist()
     bars.unpersist()
 
 
-def _neighbours(
-    spark: SparkSession, bars_path: str, asked: DataFrame, known: list[int], closed_now: int, earlier: bool
-) -> DataFrame:
-    """``asked`` (company, hour, minute, close) with the nearest closed bar of an earlier or later hour, ``found``.
-
-    The nearest stored hours are read first, and all others only for companies that
-    have no bar in those.  Rows without such a bar are left out.
-    """
-    asked_hours = [r["hour"] for r in asked.select("hour").distinct().collect()]
-    beyond = {h: [k for k in known if (k < h if earlier else k > h)] for h in asked_hours}
-    near = {h: ks[-NEAR_HOURS:] if earlier else ks[:NEAR_HOURS] for h, ks in beyond.items()}
-    found = _nearest(spark, bars_path, asked, {k for ks in near.values() for k in ks}, closed_now, earlier)
-    # A bar outside the hours that were searched for its row may hide a nearer one.
-    limits = [(h, (ks[0] if earlier else ks[-1])) for h, ks in near.items() if ks]
-    limit = F.create_map(*(F.lit(x).cast("long") for row in limits for x in row))[F.col("hour")] if limits else F.lit(None)
-    found_hour = hour_of(F.col("found.minute"))
-    found = found.where(found_hour >= limit if earlier else found_hour <= limit)
-    if all(len(beyond[h]) == len(near[h]) for h in asked_hours):
-        return found
-    missing = asked.join(found.select("company", "hour"), ["company", "hour"], "left_anti")
-    further = {k for ks in beyond.values() for k in ks}
-    return found.unionByName(_nearest(spark, bars_path, missing, further, closed_now, earlier))
-
-
-def _nearest(
-    spark: SparkSession, bars_path: str, asked: DataFrame, hours: set[int], closed_now: int, earlier: bool
-) -> DataFrame:
-    """``asked`` with the nearest bar of another hour among ``hours``, in one pass over each company's hours."""
-    ended = F.col("minute") + 60 <= closed_now
-    bars = read_hours(spark, bars_path, PARTIAL_BARS, hours).where(ended)
-    bars = bars.join(asked.select("company").distinct(), "company", "left_semi")
-    bars = bars.groupBy("company", "minute").agg(F.max("last")["price"].alias("close"))
-    edge = F.struct("minute", "close")
-    edges = bars.groupBy("company", hour_of(F.col("minute")).alias("hour")).agg(
-        (F.max(edge) if earlier else F.min(edge)).alias("edge")
-    )
-    rows = edges.select("company", "hour", "edge", F.lit(None).cast("struct<minute:bigint,close:double>").alias("asked"))
-    rows = rows.unionByName(
-        asked.select("company", "hour", F.lit(None).cast("struct<minute:bigint,close:double>").alias("edge"), edge.alias("asked"))
-    )
-    # A range over hours leaves out the row's own hour.
-    hour = F.col("hour")
-    order = Window.partitionBy("company").orderBy(hour.asc() if earlier else hour.desc())
-    nearest = F.last("edge", ignorenulls=True).over(order.rangeBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("found", nearest).where("asked is not null and found is not null")
-    return rows.select("company", "hour", "asked.*", "found")
+def hour_spans(known: list[int], hours: set[int]) -> list[list[int]]:
+    """The stored hours within ``NEAR_HOURS`` of the given ones, as runs that leave out no stored hour between."""
+    touched = [i for i, h in enumerate(known) if h in hours]
+    near = sorted({j for i in touched for j in range(max(0, i - NEAR_HOURS), min(len(known), i + NEAR_HOURS + 1))})
+    spans: list[list[int]] = []
+    for last, i in zip([None, *near], near):
+        if last is None or i > last + 1:
+            spans.append([])
+        spans[-1].append(known[i])
+    return spans
 
 
 def latest_alerts(alerts: DataFrame) -> DataFrame:
