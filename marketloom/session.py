@@ -71,3 +71,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob ``pattern``, in whatever store it names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(where)
+    return [m.getPath().toString() for m in matches or []]

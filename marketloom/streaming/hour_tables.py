@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import floor_div
 from marketloom.operators.sinks import replace_partitions
+from marketloom.session import matching_paths
 
 
 def hour_of(seconds: Column) -> Column:
@@ -32,7 +33,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def stored_hours(spark: SparkSession, path: str) -> list[int]:
     """The hours that have rows, in order."""
-    return sorted(int(p.rsplit("=", 1)[1]) for p in _matching(spark, f"{path}/hour=*"))
+    return sorted(int(p.rsplit("=", 1)[1]) for p in matching_paths(spark, f"{path}/hour=*"))
 
 
 def read_hours(spark: SparkSession, path: str, schema: str, hours: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
@@ -68,12 +69,12 @@ def _parts(spark: SparkSession, path: str, hours: Iterable[int] | None, before:
     found: dict[int, dict[int, str]] = {}
     if names == "{}":
         return found
-    merged = [p.removesuffix("/_SUCCESS") for p in _matching(spark, f"{path}-merged/hour={names}/part=*/_SUCCESS")]
+    merged = [p.removesuffix("/_SUCCESS") for p in matching_paths(spark, f"{path}-merged/hour={names}/part=*/_SUCCESS")]
     covered: dict[int, int] = {}
     for hour, part, folder in sorted(map(_place, merged)):
         if before is None or part < before:
             covered[hour], found[hour] = part, {part: folder}
-    for hour, part, folder in map(_place, _matching(spark, f"{path}/hour={names}/part=*")):
+    for hour, part, folder in map(_place, matching_paths(spark, f"{path}/hour={names}/part=*")):
         if covered.get(hour, -1) < part and (before is None or part < before):
             found.setdefault(hour, {})[part] = folder
     return found
@@ -82,10 +83,3 @@ def _parts(spark: SparkSession, path: str, hours: Iterable[int] | None, before:
 def _place(folder: str) -> tuple[int, int, str]:
     hour, part = (int(name.split("=")[1]) for name in folder.rsplit("/", 2)[1:])
     return hour, part, folder
-
-
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern`` in its store."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(where)
-    return [m.getPath().toString() for m in matches or []]

@@ -6,8 +6,11 @@ import json
 
 import pytest
 
+from marketloom.operators.day_tables import DayStore
 from marketloom.plans import candles, daily, live, prices, sentiment, trades
-from marketloom.sources.tables import read_path
+from marketloom.schemas import LANDED_RESPONSES
+from marketloom.sources.tables import read_path, read_table, table_path
+from marketloom.sources.watchlist import watchlist
 from tests.builders import candle, day, epoch, make_tables, symbols, ts
 
 # Made-up sentiment points; the second has a time that cannot be read.
@@ -37,8 +40,7 @@ def test_daily_run_continues_from_its_stored_tables(spark, scratch):
     )
 
     def stored():
-        _, folder = daily._last_run(spark, scratch)
-        return [_rows(read_path(spark, f"{folder}/{name}", name)) for name in daily.STORED_TABLES]
+        return [_rows(daily.stored_table(spark, scratch, name)) for name in daily.SCHEMAS]
 
     sheet = {r.company: r for r in daily.daily_run(spark, tables, store=scratch).collect()}
     assert set(sheet) == {"A", "B"}
@@ -56,6 +58,54 @@ def test_daily_run_continues_from_its_stored_tables(spark, scratch):
     assert [len(t) for t in stored()] == [4, 4, 2]
 
 
+def test_changed_days_equal_a_full_computation(spark, scratch):
+    """Made-up days run out of order and again: sessions are added, corrected and taken back, a company
+    appears late, and old rows of the change table wait for it."""
+    fetched = ts("2025-06-01T00:00:00")
+    days = ["2025-05-12", "2025-05-13", "2025-05-14", "2025-05-15", "2025-05-16"]
+    ok = lambda x: candle(x, x, x, x, x)
+    none = '{"s":"no_data"}'
+    landings = [
+        (days[4], {"A": ok(5), "B": ok(6)}),
+        (days[2], {"A": ok(7), "B": ok(8)}),
+        (days[2], {"A": none, "B": ok(8)}),
+        (days[3], {"A": ok(9), "C": ok(1)}),
+        (days[1], {"A": ok(3), "B": none}),
+        (days[3], {"A": ok(9), "C": ok(2)}),
+    ]
+    stale = [("C", epoch(d), 9.0, 9.0, 9.0, 9.0, 9.0, d, 0.0, 0.0, 0.0, 0.0, 0.0) for d in (days[0], days[4], "2025-01-01")]
+    old = [("A", epoch(days[0]), 1.0, 2.0, 3.0, 4.0, 5.0), ("U", epoch(days[3]), 1.0, 1.0, 1.0, 1.0, 1.0)]
+    tables = make_tables(
+        spark, symbols=symbols("A", "B", "C"), raw_daily_prices=old, processed_daily_prices=stale,
+        candle_responses=[], sentiment_responses=[], social_sentiments=[],
+    )
+    raw, processed = read_table(spark, tables, daily.RAW), read_table(spark, tables, daily.PROCESSED)
+    watch = watchlist(read_table(spark, tables, "symbols"))
+    changed = []
+    for i, (d, answers) in enumerate(landings):
+        landed = spark.createDataFrame([(c, day(d), fetched, p) for c, p in answers.items()], LANDED_RESPONSES)
+        one_day = spark.createDataFrame([(day(d),)], "ds date")
+        full = candles.run_daily_load(spark, landed, raw, processed, watch, f"{scratch}/full-{i}", one_day)
+        raw, processed = read_path(spark, full.raw_path, daily.RAW), read_path(spark, full.processed_path, daily.PROCESSED)
+
+        store = DayStore(spark, f"{scratch}/store")
+        before = dict(store._current.get(daily.PROCESSED, {}))
+        if not i:
+            store.start_from(daily.RAW, table_path(tables, daily.RAW))
+        daily.load_prices(spark, store, landed, watch, day(d), f"{scratch}/run-{i}", read_table(spark, tables, daily.PROCESSED))
+        # Until the run is committed, readers see the tables as they were.
+        if i:
+            assert DayStore(spark, f"{scratch}/store")._current[daily.PROCESSED] == before
+        store.commit()
+        assert _rows(daily.stored_table(spark, f"{scratch}/store", daily.RAW)) == _rows(raw)
+        assert _rows(daily.stored_table(spark, f"{scratch}/store", daily.PROCESSED)) == _rows(processed)
+        changed.append({d for d, folder in store._current[daily.PROCESSED].items() if before.get(d) != folder})
+    # Only the day itself and the sessions that follow it in some company are written.
+    first = epoch(days[0]) // 86_400
+    assert changed[2] == {first + 2, first + 4}
+    assert changed[5] == {first + 3}
+
+
 def test_loads_can_be_limited_to_days(spark):
     fetched = ts("2025-05-16T00:00:00")
     days = ["2025-05-13", "2025-05-14", "2025-05-15"]
