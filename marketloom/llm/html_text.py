@@ -1,10 +1,12 @@
 """The main text of web pages, by the distribution of text over their lines.
 
 Markup is stripped to one line per block.  Lines of menus, forms, notices and
-the like are blank, and linked text does not count.  The text length of a
-sliding window of lines surges where the article begins and dives where it
-ends.  What stands between is the article, or a part of it where adverts or
+the like are blank, and linked text does not count.  Text lengths are summed over
+a sliding window of lines: the sum surges where the article begins and dives where
+it ends.  What stands between is the article, or a part of it where adverts or
 links interrupt it.
+
+Time and memory grow with the length of a page, however it is malformed.
 """
 
 from __future__ import annotations
@@ -13,16 +15,20 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Comments, elements whose content is no markup, and tags with quoted attributes.
+ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
+#: Comments, elements whose content is no markup, and tags with quoted attributes.  A tag that
+#: meets another before it closes is text, so that no page is searched to its end time and again.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    rf"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/<>]*)(?P<attributes>{ATTRIBUTES})>"
+    r"|<[!?][^<>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -51,34 +57,49 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: A tag that closes an open paragraph, and pairs in which an element ends the one before.
 ENDS_ITSELF = set("li dt dd tr td th option p".split())
 WINDOW = 3
+#: Boxes nested deeper than this count as the one around them.
+DEEPEST_BOX = 200
+
+
+class Lines(NamedTuple):
+    """The lines of a page, how much of each counts, and the box that each stands in.
+
+    Boxes are numbered as they open, 0 is the page, and ``parents`` has the one around each.
+    ``articles`` has the nearest article element around or at each box, 0 if there is none.
+    """
 
+    texts: list[str]
+    counts: list[int]
+    boxes: list[int]
+    parents: list[int]
+    articles: list[int]
 
-def lines_of(page: str) -> tuple[list[str], list[int], list[tuple[int, ...]], set[int]]:
-    """The lines of a page, how much of each counts, the boxes around each, and which boxes mark articles.
 
-    Boxes are numbered as they open, and 0 is the page.  Text in an article
-    element counts twice, and its links a little.  A part that stands beside the article leaves one blank line, or none inside
-    an article element.
+def lines_of(page: str) -> Lines:
+    """The lines of a page.
+
+    Text in an article element counts twice, and its links a little.  A part that stands
+    beside the article leaves one blank line, or none inside an article element.
     """
-    lines: list[str] = []
-    counts: list[int] = []
-    around: list[tuple[int, ...]] = []
-    marked: set[int] = set()
-    boxes = [(0,)]  # the boxes around each open box, and itself
-    n_boxes = 0
+    lines = Lines([], [], [], [0], [0])
+    boxes = [0]  # the open boxes
     text: list[str] = []
     plain = 0  # characters of the open line outside links
     open_tags: list[str] = []
+    n_open: Counter[str] = Counter()
     beside = 0  # depth at which the part beside the article began; 0: none
     links = articles = 0
 
+    def add_line(line: str, count: int) -> None:
+        lines.texts.append(line)
+        lines.counts.append(count)
+        lines.boxes.append(boxes[-1])
+
     def end_line() -> None:
         nonlocal plain
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            lines.append(line)
-            counts.append(max(2 * plain, 1) if articles else plain)
-            around.append(boxes[-1])
+            add_line(line, max(2 * plain, 1) if articles else plain)
         text.clear()
         plain = 0
 
@@ -89,19 +110,20 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[tuple[int, ...]], se
             if not links:
                 plain += len(part.strip())
 
-    def leave(depth: int) -> None:
-        """Close the open elements down to ``depth``."""
+    def leave() -> str:
+        """Close the innermost open element."""
         nonlocal beside, links, articles
-        while len(open_tags) > depth:
-            tag = open_tags.pop()
-            if beside:
-                if len(open_tags) < beside:
-                    beside = 0
-            else:
-                links -= tag == "a"
-                articles -= tag in ARTICLES
-                if tag in BOXES:
-                    boxes.pop()
+        tag = open_tags.pop()
+        n_open[tag] -= 1
+        if beside:
+            if len(open_tags) < beside:
+                beside = 0
+        else:
+            links -= tag == "a"
+            articles -= tag in ARTICLES
+            if tag in BOXES:
+                boxes.pop()
+        return tag
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -115,34 +137,35 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[tuple[int, ...]], se
         if tag in BLOCKS and not beside:
             end_line()
         if found["close"]:
-            if tag in open_tags:
-                leave(len(open_tags) - 1 - open_tags[::-1].index(tag))
+            while n_open[tag] and leave() != tag:
+                pass
             continue
         if tag in ENDS_ITSELF and open_tags and open_tags[-1] == tag:
-            leave(len(open_tags) - 1)
+            leave()
         if tag in VOID or found["attributes"].endswith("/"):
             continue
         open_tags.append(tag)
+        n_open[tag] += 1
         if beside:
             continue
         if _stands_beside(tag, found["attributes"], articles > 0):
             end_line()
             beside = len(open_tags)
             if not articles:
-                lines.append("")
-                counts.append(0)
-                around.append(boxes[-1])
+                add_line("", 0)
         else:
             links += tag == "a"
             articles += tag in ARTICLES
             if tag in BOXES:
-                n_boxes += 1
-                boxes.append((*boxes[-1], n_boxes))
-                if tag in ARTICLES:
-                    marked.add(n_boxes)
+                if len(boxes) < DEEPEST_BOX:
+                    lines.parents.append(boxes[-1])
+                    lines.articles.append(len(lines.articles) if tag in ARTICLES else lines.articles[boxes[-1]])
+                    boxes.append(len(lines.parents) - 1)
+                else:
+                    boxes.append(boxes[-1])
     add(page[at:])
     end_line()
-    return lines, counts, around, marked
+    return lines
 
 
 def main_text(page: str | None, window: int = WINDOW) -> str:
@@ -152,27 +175,28 @@ def main_text(page: str | None, window: int = WINDOW) -> str:
     space.  The span of lines with most text is the article; others are kept if
     they continue it.
     """
-    lines, counts, around, marked = lines_of(page or "")
-    articles = [max(marked.intersection(boxes), default=0) for boxes in around]
-    spans = surges(counts, articles, window)
+    lines = lines_of(page or "")
+    spans = surges(lines.counts, [lines.articles[box] for box in lines.boxes], window)
     if len(spans) > 1:
-        spans = _continued(spans, counts, around, marked)
-    return "\n".join(line for start, end in spans for line in lines[start:end] if line)
+        spans = _continued(spans, lines)
+    return "\n".join(line for start, end in spans for line in lines.texts[start:end] if line)
 
 
 def surges(counts: list[int], articles: list[int], window: int) -> list[tuple[int, int]]:
     """Spans of lines between a surge and the next dive.
 
-    A span begins with the first line that counts after ``window`` lines that do
-    not, and ends before the next such gap.  It also ends where an article
-    element begins or ends.
+    The text of each line and the ``window`` before it is summed.  The sum surges at a line
+    that lifts it from nothing, and dives at the last line before it is nothing again.
+    It also starts anew where an article element begins or ends.
     """
     spans = []
     start = last = None
+    held = 0
     for i, count in enumerate(counts):
+        held += count - (counts[i - window - 1] if i > window else 0)
         if not count:
             continue
-        if start is not None and (i - last > window or articles[i] != articles[last]):
+        if start is not None and (held == count or articles[i] != articles[last]):
             spans.append((start, last + 1))
             start = None
         start, last = (i if start is None else start), i
@@ -181,24 +205,37 @@ def surges(counts: list[int], articles: list[int], window: int) -> list[tuple[in
     return spans
 
 
-def _continued(
-    spans: list[tuple[int, int]], counts: list[int], around: list[tuple[int, ...]], marked: set[int]
-) -> list[tuple[int, int]]:
+def _continued(spans: list[tuple[int, int]], lines: Lines) -> list[tuple[int, int]]:
     """The largest span and those that belong to the same text.
 
     These stand in the same box, or in an article element around it, or hold
     the text of two of its lines in lines half as long at least.  On a page
     without boxes, lines half as long are enough.
     """
-    n_lines = Counter(box for count, boxes in zip(counts, around) if count for box in boxes)
+    parents, counts = lines.parents, lines.counts
+    n_lines = [0] * len(parents)
+    for count, box in zip(counts, lines.boxes):
+        n_lines[box] += count > 0
+    for box in range(len(parents) - 1, 0, -1):
+        n_lines[parents[box]] += n_lines[box]
 
     def held(span: tuple[int, int]) -> tuple[int, float, set[int]]:
         """The text of a span, that of its average line, and the boxes that hold most of it."""
         sizes: Counter[int] = Counter()
         for i in range(*span):
-            for box in around[i]:
-                sizes[box] += counts[i]
-        most = {box for box, size in sizes.items() if 2 * size > sizes[0] and (n_lines[box] > 1 or box in marked or not box)}
+            sizes[lines.boxes[i]] += counts[i]
+        # Boxes pass their text on to the one around them, the innermost first.
+        waiting = [-box for box in sizes]
+        heapify(waiting)
+        while waiting[0]:
+            box = -heappop(waiting)
+            if parents[box] not in sizes:
+                heappush(waiting, -parents[box])
+            sizes[parents[box]] += sizes[box]
+        most = {
+            box for box, size in sizes.items()
+            if 2 * size > sizes[0] and (n_lines[box] > 1 or not box or lines.articles[box] == box)
+        }
         return sizes[0], sizes[0] / sum(1 for count in counts[slice(*span)] if count), most
 
     found = [held(span) for span in spans]
@@ -209,8 +246,9 @@ def _continued(
         size, line, boxes = of_span
         box = max(boxes)
         same = box == max(best_boxes)
+        around = box in best_boxes and lines.articles[box] == box
         dense = 2 * line >= best_line
-        if of_span is best or (box and (same or box in best_boxes & marked)) or (dense and (same or size >= 2 * best_line)):
+        if of_span is best or (box and (same or around)) or (dense and (same or size >= 2 * best_line)):
             kept.append(span)
     return kept
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pytest
 
 from marketloom.llm import queries
@@ -71,6 +73,21 @@ def test_odd_pages(spark):
     assert extract_text(df.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("unit", ["<div>x", "<a ", '<a "', "<!", "<div>t<nav></nav><p><p>", "<div></b>", "<article><div>text<br>"])
+def test_broken_pages_take_little_memory(unit):
+    """Made-up pages of tags that never close: twice the page takes twice the memory, not four times."""
+
+    def peak(n):
+        tracemalloc.start()
+        main_text(unit * n)
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size
+
+    assert peak(8000) < 3 * peak(4000) + 100_000
+    assert peak(8000) < 10_000_000
+
+
 def test_stored_pages(spark, corpus):
     rows = queries.page_texts(spark, corpus).collect()
     assert all(r["text"] and r["n_chars"] == len(r["text"]) and "©" not in r["text"] for r in rows)
