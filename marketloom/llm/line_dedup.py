@@ -1,8 +1,8 @@
 """Lines that many documents share, dropped from all but one of them.
 
-Only hashes of lines travel: a job orders them by hash, document and position,
+The search works on hashes of lines: a job orders them by hash, document and position,
 finds the lines that too many documents hold, and returns a bitmap of the lines
-to keep per document.  Texts are cut where they are, by their bitmap.
+to keep per document.  Texts are shuffled once, to meet their bitmaps.
 """
 
 from __future__ import annotations
@@ -58,20 +58,23 @@ def keep_bitmaps(
             "id", "text_hash", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.col("key")).alias("h2")
         ),
         "line-hashes",
-    )
+    ).withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)))
 
     # Hashes in order, each one's documents and positions in order within its share.
-    ordered = lines.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES))).repartitionByRange("h1", "h2", "share")
-    in_order = Window.partitionBy("h1", "h2", "share").orderBy("id", "at")
-    firsts = ordered.withColumn("before", F.lag("id").over(in_order)).where("before is null or before <> id")
+    share = ["h1", "h2", "share"]
+    in_order = Window.partitionBy(*share).orderBy("id", "at")
+    ordered = lines.select("id", "at", *share).repartitionByRange(*share).withColumn("before", F.lag("id").over(in_order))
+    firsts = ordered.where("before is null or before <> id")
+    held = firsts.groupBy(*share).agg(F.count("*").alias("n_docs"), F.max("id").alias("keeper"))
+    # A line has a row for each share that holds it, so one that is very common is joined in parts.
+    whole_line = Window.partitionBy("h1", "h2")
     common = (
-        firsts.groupBy("h1", "h2")
-        .agg(F.count("*").alias("n_docs"), F.max("id").alias("keeper"))
+        held.select(*share, F.sum("n_docs").over(whole_line).alias("n_docs"), F.max("keeper").over(whole_line).alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
-        .select("h1", "h2", "keeper")
+        .drop("n_docs")
     )
 
-    dropped = lines.join(common, ["h1", "h2"]).where("id <> keeper")
+    dropped = lines.join(common, share).where("id <> keeper")
     words = dropped.groupBy("id", "text_hash", F.floor(F.col("at") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at") % 64)).alias("drops")
     )
