@@ -6,26 +6,24 @@ after the previous write: every frame joins the open flush, then, if its
 ``last`` becomes that frame's arrival time.  Numbering starts at 0 with
 ``last`` set to the first frame's arrival.
 
-The closing frames form a chain ``C(k+1) = next(C(k))``, where ``next(v)`` is
-the first frame arriving at or after ``v + 30 s``.  Following the chain one
-step at a time would pass every frame through one task, so it is computed by
-pointer doubling (list ranking): ``next`` is found for every arrival instant
-with an as-of lookup, then ``next^(2^k)`` is built by ``k`` self-joins, and
-the chain from the first frame is expanded level by level.  Each step is a
-distributed join; the number of steps is logarithmic in the chain length,
-which is bounded by the time span divided by 30 seconds, not by the number
-of frames.  Arrival times must be non-decreasing in ``frame_seq`` order.
+The closing frames form a chain, ``next(v)`` being the first frame that arrives at or
+after ``v + 30 s``.  Only the frame that closes last before a stretch of the feed
+matters to that stretch, and its first closing frame arrives within 30 seconds of its
+start.  So every stretch is solved by itself for all frames that may close first in it:
+which frame closes last.  Chains meet soon, so few answers differ.
+The driver passes the state from stretch to stretch, and each then lists its closing
+frames.  A stretch is a partition of the feed by arrival, so more frames make more of
+them.  Arrival times must be non-decreasing in ``frame_seq`` order.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.times import floor_div
-from marketloom.operators.asof import successor
 from marketloom.session import shared_root
 
 FLUSH_INTERVAL_US = 30_000_000
@@ -58,59 +56,36 @@ def flush_boundaries(frames: DataFrame, interval_us: int = FLUSH_INTERVAL_US) ->
     """
     spark = frames.sparkSession
     arrivals = frames.select(F.unix_micros("received_at").alias("us"), "frame_seq")
-    nodes = _persist(arrivals.groupBy("us").agg(F.min("frame_seq").alias("seq")))
-    span = nodes.agg(F.min("us").alias("lo"), F.max("us").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return spark.createDataFrame(
-            [], "z long, us0 long, before long, c_us long, c_seq long"
-        )
-    lo, hi = int(span["lo"]), int(span["hi"])
-    windows = (hi - lo) // interval_us + 1
-    rounds = max(1, math.ceil(math.log2(windows + 1)))
-
-    step = successor(
-        nodes.select((F.col("us") + F.lit(interval_us)).alias("q")),
-        nodes.select(F.col("us").alias("n")),
-    )
-    jump = nodes.join(
-        step.select((F.col("q") - F.lit(interval_us)).alias("us"), F.col("succ").alias("j")),
-        "us",
-        "left",
-    ).select(F.col("us").alias("v"), "j")
-    jumps = [_persist(jump)]
-    for _ in range(rounds - 1):
-        prev = jumps[-1]
-        nxt = prev.alias("a").join(prev.alias("b"), F.col("a.j") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.col("b.j").alias("j")
-        )
-        jumps.append(_persist(nxt))
-
-    # Expand the chain from the first arrival: after the level-k step the set
-    # holds next^m(first) for every m that is a multiple of 2^k below 2^rounds.
-    # Each level refers to the previous set once (every member yields itself
-    # and its jump), so the whole expansion is one plan and one job.  The set
-    # is bounded by the number of windows, so it is broadcast.
-    chain = spark.createDataFrame([(lo, 0)], "v long, m long")
-    for k in range(rounds - 1, -1, -1):
-        hop = F.struct(F.col("j").alias("v"), (F.col("m") + F.lit(1 << k)).alias("m"))
-        chain = (
-            _small(chain, windows)
-            .join(jumps[k], "v", "left")
-            .select(F.explode(F.array(F.struct("v", "m"), hop)).alias("e"))
-            .where(F.col("e.v").isNotNull())
-            .select("e.v", "e.m")
-        )
-    chain = _persist(chain)
-
-    closing = (
-        chain.where(F.col("m") >= 1)
-        .join(nodes.select(F.col("us").alias("v"), "seq"), "v")
-        .select(
-            floor_div(F.col("v") - F.lit(lo), interval_us).alias("z"),
-            F.col("v").alias("c_us"),
-            F.col("seq").alias("c_seq"),
-        )
-    )
+    nodes = arrivals.groupBy("us").agg(F.min("frame_seq").alias("seq")).repartitionByRange("us")
+    nodes = _persist(nodes.withColumn("part", F.spark_partition_id()))
+
+    def answers(group: pd.DataFrame) -> pd.DataFrame:
+        return possible_chains(np.sort(group["us"].to_numpy()), interval_us).assign(part=group["part"].iloc[0])
+
+    chains = nodes.groupBy("part").applyInPandas(answers, "start long, upto long, last long, part int")
+    parts = chains.toPandas().sort_values(["start", "upto"])
+    if parts.empty:
+        return spark.createDataFrame([], "z long, us0 long, before long, c_us long, c_seq long")
+    lo, entries = int(parts["start"].iloc[0]), {}
+    last = lo
+    for part, rows in parts.groupby("part", sort=False):
+        entries[part] = last + interval_us
+        row = int(np.searchsorted(rows["upto"].to_numpy(), last + interval_us))
+        if row < len(rows):
+            last = int(rows["last"].iloc[row])
+
+    def closing_frames(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("us")
+        times, found = group["us"].to_numpy(), []
+        at = np.searchsorted(times, entries[group["part"].iloc[0]])
+        while at < len(times):
+            found.append(at)
+            at = np.searchsorted(times, times[at] + interval_us)
+        return group.iloc[found][["us", "seq"]].set_axis(["c_us", "c_seq"], axis=1)
+
+    closing = nodes.groupBy("part").applyInPandas(closing_frames, "c_us long, c_seq long")
+    closing = closing.withColumn("z", floor_div(F.col("c_us") - F.lit(lo), interval_us))
+    windows = (nodes.agg(F.max("us")).first()[0] - lo) // interval_us + 1
     dense = spark.range(windows).select(F.col("id").alias("z"))
     # One row per window of the span, ordered once in a single small task.
     running = Window.orderBy("z").rowsBetween(Window.unboundedPreceding, -1)
@@ -144,3 +119,17 @@ def assign_flushes(
     )
     push = F.col("before") + F.when(own, F.lit(1)).otherwise(F.lit(0))
     return tagged.withColumn("push_count", push.cast("long")).drop("z", "before", "c_us", "c_seq")
+
+
+def possible_chains(times: np.ndarray, interval: int) -> pd.DataFrame:
+    """What sorted arrival ``times`` make of every frame that may be the first to close a flush.
+
+    One row for all first frames up to ``upto`` that share the ``last`` closing frame.
+    """
+    following = np.searchsorted(times, times + interval)
+    first = np.arange(min(len(times), following[0] + 1))
+    at = first
+    while (going := following[at] < len(times)).any():
+        at = np.where(going, following[at], at)
+    ends = np.append(np.diff(at) != 0, True)
+    return pd.DataFrame({"start": times[0], "upto": times[first[ends]], "last": times[at[ends]]})

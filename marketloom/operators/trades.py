@@ -6,10 +6,10 @@ Arrival order is ``frame_seq`` and then the position inside ``data``; it is
 the order in which the collector saw trades, which can differ from the
 exchange time ``t``.
 
-Landed copies of a frame share its ``frame_seq`` and are identical rows, so
-frames are de-duplicated with ``distinct`` (a hash aggregation that combines
-copies map-side) before decoding.  A trade repeated in another frame is a
-separate delivery and counts every time.
+Landed copies of a frame share its ``frame_seq`` and are identical rows.  Frames
+are decoded where they are read, and copies are dropped from the flat trades: only
+narrow columns are shuffled, never the JSON text.  A trade repeated in another frame
+is a separate delivery and counts every time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.decode import has_key, object_keys
 from marketloom.functions.times import millis_to_minute, millis_to_seconds, timestamp_millis
-from marketloom.schemas import FRAME_PAYLOAD, NUMBERS_ONLY, TRADE
+from marketloom.schemas import FRAME_PAYLOAD, NUMBERS_ONLY, TRADE, TRADES_PAYLOAD
 
 TICK_COLUMNS = [
     "frame_seq",
@@ -34,16 +34,12 @@ TICK_COLUMNS = [
 
 # A ticker that is text in an element's JSON; once decoded, a number looks like text.
 TEXT_S = r'"s"\s*:\s*"'
+UNQUOTED_S = r'"s"\s*:\s*[^"\s]'
 
 # Trades older than this at arrival miss the flush their second belongs to.
 FLUSH_INTERVAL_MS = 30000
 
 
-def unique_frames(frames: DataFrame) -> DataFrame:
-    """One row per ``frame_seq`` (copies of a frame are identical rows)."""
-    return frames.select("frame_seq", "received_at", "payload").distinct()
-
-
 def _trade(element: Column) -> Column:
     """The trade that one element of ``data`` holds, from its JSON text."""
     return F.from_json(element, TRADE, NUMBERS_ONLY)
@@ -58,20 +54,35 @@ def _trade_ok(element: Column, tr: Column) -> Column:
 
 
 def _elements(frames: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per element of ``data`` in trade frames: its text and the trade in it."""
+    """One row per element of ``data`` in trade frames: the trade in it and whether that is ``ok``.
+
+    A frame is parsed as a whole.  Only where that leaves a gap, or a ticker may be no
+    text, are its elements parsed one by one; only those have their text in ``element``.
+    """
+    # Parsed below the generator, which is no barrier to reuse as a filter would be.
+    parsed = frames.select(
+        "frame_seq", "received_at", "payload", *(c for c in carry if c != "payload"),
+        F.from_json(F.col("payload"), TRADES_PAYLOAD, NUMBERS_ONLY).alias("whole"),
+        F.col("payload").rlike(UNQUOTED_S).alias("unquoted"),
+    )
+    gap = F.exists("whole.data", lambda t: t.isNull() | t["s"].isNull() | t["p"].isNull() | t["t"].isNull() | t["v"].isNull())
+    clean = (F.col("whole.type") == "trade") & ~F.col("unquoted") & ~gap
     body = F.from_json(F.col("payload"), FRAME_PAYLOAD)
-    trades = frames.select("frame_seq", "received_at", *carry, body.alias("b")).where(
-        F.col("b.type") == F.lit("trade")
+    one_by_one = F.transform(
+        F.when(body["type"] == "trade", body["data"]),
+        lambda e: F.struct(e.alias("element"), _trade(e).alias("tr"), _trade_ok(e, _trade(e)).alias("ok")),
     )
-    exploded = trades.select(
-        "frame_seq", "received_at", *carry, F.posexplode(F.col("b.data")).alias("pos", "element")
+    at_once = F.transform(
+        "whole.data", lambda t: F.struct(F.lit(None).cast("string").alias("element"), t.alias("tr"), F.lit(True).alias("ok"))
     )
-    return exploded.withColumn("tr", _trade(F.col("element")))
+    items = F.when(clean, at_once).otherwise(one_by_one)
+    exploded = parsed.select("frame_seq", "received_at", *carry, F.posexplode_outer(items).alias("pos", "item"))
+    return exploded.where(F.col("pos").isNotNull()).select("frame_seq", "received_at", *carry, "pos", "item.*")
 
 
 def rejected_trades(frames: DataFrame) -> DataFrame:
     """Elements of trade frames that are no usable trade, with their JSON text."""
-    bad = _elements(frames).where(~_trade_ok(F.col("element"), F.col("tr")))
+    bad = _elements(frames).where(~F.col("ok"))
     return bad.select("frame_seq", "received_at", F.col("pos").cast("int").alias("pos"), "element")
 
 
@@ -82,7 +93,7 @@ def feed_quarantine(frames: DataFrame) -> DataFrame:
     trade frame without a list.  The elements of other trade frames are judged
     one by one; each is either here or in :func:`trade_ticks`.
     """
-    frames = unique_frames(frames)
+    frames = frames.select("frame_seq", "received_at", "payload")
     keys, body = object_keys(F.col("payload")), F.from_json(F.col("payload"), FRAME_PAYLOAD)
     reason = (
         F.when(keys.isNull(), "not_json")
@@ -99,19 +110,20 @@ def feed_quarantine(frames: DataFrame) -> DataFrame:
         .when(tr["t"].isNull(), "bad_t")
         .otherwise("bad_v")
     )
-    single = _elements(frames, ("payload",)).where(~_trade_ok(element, tr)).withColumn("reason", why)
-    return whole.select(*columns).unionByName(single.withColumn("pos", F.col("pos").cast("int")).select(*columns))
+    single = _elements(frames, ("payload",)).where(~F.col("ok")).withColumn("reason", why)
+    # Copies of a frame are dropped last, when few rows are left.
+    return whole.select(*columns).unionByName(single.withColumn("pos", F.col("pos").cast("int")).select(*columns)).distinct()
 
 
 def decode_ticks(frames: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Flat trades of already de-duplicated frames, with their arrival position.
+    """Flat trades of frames, with their arrival position; copies of a frame give copies.
 
     Only JSON objects with ``type`` "trade" and an array ``data`` count; an
     element needs a text ``s`` and numbers ``p``, ``t`` and ``v`` and is skipped
     otherwise (``rejected_trades`` returns it).  ``carry`` names frame columns
     copied onto every trade.
     """
-    exploded = _elements(frames, carry).where(_trade_ok(F.col("element"), F.col("tr")))
+    exploded = _elements(frames, carry).where(F.col("ok"))
     return exploded.select(
         *carry,
         "frame_seq",
@@ -127,12 +139,27 @@ def decode_ticks(frames: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 def trade_ticks(frames: DataFrame) -> DataFrame:
     """One row per trade of the landed feed, copies of a frame counted once."""
-    return decode_ticks(unique_frames(frames))
+    return decode_ticks(frames).distinct()
 
 
 def arrival_order() -> Column:
-    """Ordering key of arrival: frame, then position inside the frame."""
-    return F.struct(F.col("frame_seq"), F.col("pos"))
+    """Ordering key of arrival: frame, then position inside the frame.
+
+    One number, so that aggregates over it hash instead of sorting.
+    """
+    return _in_front(F.col("frame_seq").cast("decimal(19,0)"), 1 << 31) + F.col("pos").cast("decimal(10,0)")
+
+
+def time_order() -> Column:
+    """Ordering key of exchange time within one minute; arrival decides between equal times."""
+    time = F.pmod("t_ms", F.lit(60_000)).cast("decimal(5,0)")
+    placed = _in_front(time, 1 << 64) + F.col("frame_seq").cast("decimal(19,0)")
+    return _in_front(placed, 1 << 31) + F.col("pos").cast("decimal(10,0)")
+
+
+def _in_front(number: Column, base: int) -> Column:
+    """Make room below ``number`` for one under ``base``."""
+    return number * F.lit(str(base)).cast(f"decimal({len(str(base))},0)")
 
 
 def second_bars(ticks: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -151,15 +178,14 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
     Open is the trade with the least ``t`` (ties: earliest arrival), close the
     one with the greatest ``t`` (ties: latest arrival).
     """
-    by_time = F.struct(F.col("t_ms"), F.col("frame_seq"), F.col("pos"))
     return (
         ticks.withColumn("minute", millis_to_minute(F.col("t_ms")))
         .groupBy("company", "minute")
         .agg(
-            F.min_by("price", by_time).alias("open"),
+            F.min_by("price", time_order()).alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
-            F.max_by("price", by_time).alias("close"),
+            F.max_by("price", time_order()).alias("close"),
             F.sum("volume").alias("volume"),
             F.count(F.lit(1)).alias("trades"),
         )
@@ -180,10 +206,9 @@ def vwap(ticks: DataFrame) -> DataFrame:
 def arrival_conflicts(ticks: DataFrame) -> DataFrame:
     """Seconds where the last-arriving trade's price differs from the price of
     the trade with the latest exchange time."""
-    by_time = F.struct(F.col("t_ms"), F.col("frame_seq"), F.col("pos"))
     agg = ticks.groupBy("company", "seconds_timestamp").agg(
         F.max_by("price", arrival_order()).alias("arrival_price"),
-        F.max_by("price", by_time).alias("time_price"),
+        F.max_by("price", time_order()).alias("time_price"),
         F.count(F.lit(1)).alias("trades"),
     )
     return agg.where(F.col("arrival_price") != F.col("time_price"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.times import epoch_to_date, millis_to_seconds
+from marketloom.functions.times import epoch_to_date, floor_div, millis_to_seconds
 from marketloom.operators import flushes, trades
-from marketloom.operators.sinks import write_table
+from marketloom.operators.sinks import replace_partitions, write_table
 from marketloom.session import new_run_dir
 from marketloom.sources.tables import read_path, read_table
 from marketloom.sources.watchlist import drop_tracked, keep_tracked, watchlist
@@ -134,39 +134,30 @@ def heavy_hitter_tickers(spark: SparkSession, tables: str) -> DataFrame:
     return trades.heavy_hitters(_ticks(spark, tables), threshold=0.01)
 
 
-def replay_frames(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct frames with the flush number the collector would give them."""
-    frames = _frames(spark, tables)
-    boundaries = flushes.flush_boundaries(frames.select("frame_seq", "received_at"))
-    return flushes.assign_flushes(trades.unique_frames(frames), boundaries)
+def replay_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Bars each flush of the replayed collector would write, with their ``trades`` (not stored)."""
+    ticks = flushes.assign_flushes(_tracked_ticks(spark, tables), _boundaries(spark, tables))
+    return trades.second_bars(ticks, extra_keys=("push_count",))
 
 
-def replay_bars(spark: SparkSession, tables: str) -> DataFrame:
-    """Bars each flush of the replayed collector would write (not stored)."""
-    return flush_bars(replay_frames(spark, tables), _watch(spark, tables))
+def _boundaries(spark: SparkSession, tables: str) -> DataFrame:
+    return flushes.flush_boundaries(_frames(spark, tables).select("frame_seq", "received_at"))
 
 
-def realtime_bars_replay(spark: SparkSession, tables: str) -> DataFrame:
+def realtime_bars_replay(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Replay the landed feed in batch with the collector's 30-second flush rule.
 
-    The bars are written, clustered by flush number, to a fresh folder that
-    a rerun replaces as a whole, so rerunning never duplicates a flush's
-    bars.  (The streaming job writes one partition per flush instead, since
-    there each micro-batch is a flush.)
+    Bars go to ``realtime_prices`` and unusable frames and trades to ``feed_quarantine``,
+    both below ``out_dir`` or a fresh folder.  Bars lie by flush number, a thousand flushes
+    a folder, and a rerun into the same place replaces them.
     """
-    bars = replay_bars(spark, tables)
-    out = new_run_dir(spark, "realtime_bars_replay")
-    write_table(bars.sortWithinPartitions("push_count"), f"{out}/realtime_prices")
+    out = out_dir or new_run_dir(spark, "realtime_bars_replay")
+    replace_partitions(trades.feed_quarantine(_frames(spark, tables)), f"{out}/feed_quarantine", ["reason"])
+    bars = replay_bars(spark, tables).withColumn("flushes", floor_div(F.col("push_count"), 1000))
+    replace_partitions(bars.select(*BAR_COLUMNS, "flushes"), f"{out}/realtime_prices", ["flushes"])
     return read_path(spark, f"{out}/realtime_prices", "realtime_prices").select(*BAR_COLUMNS)
 
 
-def flush_bars(frames_with_flush: DataFrame, watch: DataFrame) -> DataFrame:
-    """Bars of frames already numbered by flush."""
-    ticks = trades.decode_ticks(frames_with_flush, carry=("push_count",))
-    bars = trades.second_bars(keep_tracked(ticks, watch), extra_keys=("push_count",))
-    return bars.select(*BAR_COLUMNS)
-
-
 def late_trade_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Seconds that late trades split across several flushes."""
     bars = replay_bars(spark, tables)
@@ -182,22 +173,15 @@ def late_trade_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 def flush_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per flush of the replayed feed: arrival window, frames, trades and bars."""
-    frames = replay_frames(spark, tables)
-    watch = _watch(spark, tables)
-    per_flush = frames.groupBy("push_count").agg(
+    boundaries = _boundaries(spark, tables)
+    arrivals = _frames(spark, tables).select("frame_seq", "received_at").distinct()
+    per_flush = flushes.assign_flushes(arrivals, boundaries).groupBy("push_count").agg(
         F.count(F.lit(1)).alias("frames"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    ticks = keep_tracked(trades.decode_ticks(frames, carry=("push_count",)), watch)
-    kept = ticks.groupBy("push_count").agg(F.count(F.lit(1)).alias("trades"))
-    bars = flush_bars(frames, watch).groupBy("push_count").agg(F.count(F.lit(1)).alias("bars"))
-    out = per_flush.join(kept, "push_count", "left").join(bars, "push_count", "left")
-    return out.select(
-        "push_count",
-        "frames",
-        "first_received",
-        "last_received",
-        F.coalesce(F.col("trades"), F.lit(0)).cast("long").alias("trades"),
-        F.coalesce(F.col("bars"), F.lit(0)).cast("long").alias("bars"),
+    ticks = flushes.assign_flushes(_tracked_ticks(spark, tables), boundaries)
+    bars = trades.second_bars(ticks, extra_keys=("push_count",)).groupBy("push_count").agg(
+        F.sum("trades").alias("trades"), F.count(F.lit(1)).alias("bars")
     )
+    return per_flush.join(bars, "push_count", "left").fillna(0, ["trades", "bars"])

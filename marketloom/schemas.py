@@ -117,5 +117,11 @@ FRAME_PAYLOAD = _struct(
     ("data", ArrayType(StringType())),
 )
 
+# A frame whose trades are all good, decoded at once.
+TRADES_PAYLOAD = _struct(
+    ("type", StringType()),
+    ("data", ArrayType(TRADE)),
+)
+
 # JSON text such as "NaN" is no number.
 NUMBERS_ONLY = {"allowNonNumericNumbers": "false"}

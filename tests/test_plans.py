@@ -55,6 +55,15 @@ def test_sentiment_blend_shuffles_once(spark, tables):
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
 
 
+@pytest.mark.parametrize("job", [trades.second_bars, trades.minute_bars, trades.arrival_order_conflicts])
+def test_bars_shuffle_no_payload_and_do_not_sort(spark, tables, job):
+    text = final_plan(job(spark, tables))
+    assert "SortAggregate" not in text
+    details = job(spark, tables)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffles = [part for part in details.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+    assert shuffles and not any("payload" in part for part in shuffles)
+
+
 def test_scan_reads_only_needed_columns(spark, tables):
     df = trades.second_bars(spark, tables)
     text = df._jdf.queryExecution().executedPlan().toString()

@@ -247,7 +247,7 @@ def test_bad_elements_cost_only_themselves(spark):
     good = '{"s":"A","p":1.5,"t":1748858400000,"v":2}'
     data = f'[{good}, 7, null, {{"s":5,"p":1,"t":1,"v":1}}, {{"s":"A","p":"x","t":1,"v":1}}, {{"s":"A","p":"NaN","t":1,"v":1}}, {good}]'
     frames = spark.createDataFrame([(1, T0, f'{{"type":"trade","data":{data}}}')], TRADE_FRAMES)
-    assert [(r.pos, r.company, r.price) for r in decoding.trade_ticks(frames).collect()] == [(0, "A", 1.5), (6, "A", 1.5)]
+    assert sorted((r.pos, r.company, r.price) for r in decoding.trade_ticks(frames).collect()) == [(0, "A", 1.5), (6, "A", 1.5)]
     assert [r.pos for r in decoding.rejected_trades(frames).collect()] == [1, 2, 3, 4, 5]
     reasons = [r.reason for r in decoding.feed_quarantine(frames).orderBy("pos").collect()]
     assert reasons == ["not_object", "not_object", "bad_s", "bad_p", "bad_p"]
