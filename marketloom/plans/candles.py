@@ -14,7 +14,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.times import day_start_epoch
@@ -192,41 +192,41 @@ def daily_price_load(
 
 
 def daily_load_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Row counts of every stage of the daily price load, as one small table."""
+    """Row counts of every stage of the daily price load, as one small table.
+
+    The latest responses and the state of every raw row are stored once.  Each table then
+    adds what it knows to the stages it has part in, in one aggregation.
+    """
+    out = new_run_dir(spark, "daily_load_counts")
     landed = _landed(spark, tables)
     raw = read_table(spark, tables, "raw_daily_prices")
-    processed = read_table(spark, tables, "processed_daily_prices")
-    watch = _watch(spark, tables)
-    latest, new_candles, rejected, kept_raw, new_raw = _load_stages(
-        landed, raw, processed, watch, _range_days(landed)
-    )
-    status = prices.raw_row_status(new_raw)
-    fresh = prices.price_changes(prices.kept_prices(new_raw), on_missing="tiny")
-    kept_processed = maintenance.delete_where_both(processed, fresh, fresh)
+    latest = written(candles.classify(candles.latest_responses(landed)), f"{out}/latest")
     stamps = _range_days(landed).select(day_start_epoch(F.col("ds")).alias("timestamp"))
-    cleared = keep_tracked(raw, watch).join(stamps, "timestamp", "left_semi")
-
-    def stage(name: str, df: DataFrame, value=None) -> DataFrame:
-        agg = F.count(F.lit(1)) if value is None else F.coalesce(F.sum(value), F.lit(0))
-        return df.agg(agg.cast("long").alias("records")).select(F.lit(name).alias("stage"), "records")
-
+    new_raw = maintenance.clear_days(raw, stamps, _watch(spark, tables)).unionByName(candles.candle_values(latest))
+    status = written(prices.raw_row_status(new_raw).select("company", "timestamp", "copies", "reason"), f"{out}/raw_status")
+    usable = status.where(F.col("reason").isNull())
+    kept = maintenance.delete_where_both(read_table(spark, tables, "processed_daily_prices"), usable, usable)
+
+    def stages(df: DataFrame, **counts: Column) -> DataFrame:
+        totals = [F.struct(F.lit(name).alias("stage"), F.coalesce(n, F.lit(0)).alias("records")) for name, n in counts.items()]
+        return df.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+    rows, ok = F.count(F.lit(1)), F.count_if(F.col("outcome") == "ok")
+    no_data, computed = F.count_if(F.col("outcome") == "no_data"), F.count_if(F.col("reason").isNull())
+    copies, bad = F.sum("copies"), F.sum(F.when(F.col("reason").isNotNull(), F.col("copies")))
     parts = [
-        stage("landed", landed),
-        stage("latest", latest),
-        stage("candles", new_candles),
-        stage("no_data", latest.where(F.col("outcome") == "no_data")),
-        stage("rejected", rejected),
-        stage("raw_cleared", cleared),
-        stage("raw_written", new_raw),
-        stage("raw_quarantined", status.where(F.col("reason").isNotNull()), F.col("copies")),
-        stage("recomputed", fresh),
-        stage("processed_kept", kept_processed),
-        stage("processed_written", kept_processed.select("company").unionByName(fresh.select("company"))),
+        stages(landed, landed=rows),
+        stages(latest, latest=rows, candles=ok, no_data=no_data, rejected=rows - ok - no_data, raw_cleared=ok),
+        stages(raw, raw_cleared=rows),
+        stages(
+            status, raw_written=copies, raw_cleared=-copies, raw_quarantined=bad, recomputed=computed, processed_written=computed
+        ),
+        stages(kept, processed_kept=rows, processed_written=rows),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    added = parts[0]
+    for part in parts[1:]:
+        added = added.unionByName(part)
+    return added.groupBy("stage").agg(F.sum("records").alias("records"))
 
 
 def daily_catchup_replay(spark: SparkSession, tables: str) -> DataFrame:
