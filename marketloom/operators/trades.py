@@ -45,11 +45,16 @@ def _trade(element: Column) -> Column:
     return F.from_json(element, TRADE, NUMBERS_ONLY)
 
 
+def _text_ticker(element: Column) -> Column:
+    """Whether the ``s`` of an element is text; a deeper ``s`` plays no part."""
+    own = F.try_variant_get(F.try_parse_json(element), "$.s", "variant")
+    return F.when(element.rlike(UNQUOTED_S), F.schema_of_variant(own) == "STRING").otherwise(element.rlike(TEXT_S))
+
+
 def _trade_ok(element: Column, tr: Column) -> Column:
     """Whether an element has a text ``s`` and numbers ``p``, ``t`` and ``v``; never null."""
-    text_s = element.rlike(TEXT_S)
     return F.coalesce(
-        text_s & tr["s"].isNotNull() & tr["p"].isNotNull() & tr["t"].isNotNull() & tr["v"].isNotNull(), F.lit(False)
+        _text_ticker(element) & tr["s"].isNotNull() & tr["p"].isNotNull() & tr["t"].isNotNull() & tr["v"].isNotNull(), F.lit(False)
     )
 
 
@@ -105,7 +110,7 @@ def feed_quarantine(frames: DataFrame) -> DataFrame:
     element, tr = F.col("element"), F.col("tr")
     why = (
         F.when(element.isNull() | object_keys(element).isNull(), "not_object")
-        .when(~element.rlike(TEXT_S) | tr["s"].isNull(), "bad_s")
+        .when(~F.coalesce(_text_ticker(element), F.lit(False)) | tr["s"].isNull(), "bad_s")
         .when(tr["p"].isNull(), "bad_p")
         .when(tr["t"].isNull(), "bad_t")
         .otherwise("bad_v")

@@ -251,6 +251,10 @@ def test_bad_elements_cost_only_themselves(spark):
     assert [r.pos for r in decoding.rejected_trades(frames).collect()] == [1, 2, 3, 4, 5]
     reasons = [r.reason for r in decoding.feed_quarantine(frames).orderBy("pos").collect()]
     assert reasons == ["not_object", "not_object", "bad_s", "bad_p", "bad_p"]
+    deeper = '[{"s":5,"p":1,"t":1,"v":1,"x":{"s":"A"}},{"s":"B","p":1,"t":1,"v":1,"x":{"s":5}}]'
+    nested = spark.createDataFrame([(1, T0, f'{{"type":"trade","data":{deeper}}}')], TRADE_FRAMES)
+    assert [(r.pos, r.company) for r in decoding.trade_ticks(nested).collect()] == [(1, "B")]
+    assert [(r.pos, r.reason) for r in decoding.feed_quarantine(nested).collect()] == [(0, "bad_s")]
     broken = [(2, T0, "{"), (3, T0, '{"data":[]}'), (4, T0, '{"type":"trade","data":5}'), (5, T0, '{"type":"ping"}')]
     whole = decoding.feed_quarantine(spark.createDataFrame(broken + broken[:1], TRADE_FRAMES)).collect()
     assert sorted((r.frame_seq, r.pos, r.reason) for r in whole) == [(2, None, "not_json"), (3, None, "untyped"), (4, None, "no_data")]
