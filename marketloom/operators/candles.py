@@ -17,7 +17,7 @@ timestamp is the requested day's 00:00 UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.decode import first_element_decimal, object_keys
@@ -134,6 +134,33 @@ def revisions(landed: DataFrame) -> DataFrame:
     )
 
 
+def known_periods(landed: DataFrame) -> DataFrame:
+    """Every candle of a company and day with the time it was known from and to.
+
+    A response decides what is known from its ``fetched_at`` on; of several fetched
+    at once, the one with the greatest payload does.  A refetch with equal values
+    changes nothing, and an empty or invalid one ends what was known.  ``known_to``
+    is null for what still holds, which is what :func:`candle_rows` gives.
+    """
+    fetches = landed.groupBy("company", "ds", "fetched_at").agg(F.max("payload").alias("payload"))
+    values = F.struct(*[F.col(f"_{x}").alias(x) for x in PRICE_COLUMNS])
+    candle = F.when(F.col("outcome") == F.lit("ok"), values).alias("candle")
+    states = classify(fetches).select("company", "ds", "fetched_at", candle)
+    # A window holds the fetches of one request.
+    in_order = Window.partitionBy("company", "ds").orderBy("fetched_at")
+    changes = states.withColumn("before", F.lag("candle").over(in_order)).where(
+        ~F.col("candle").eqNullSafe(F.col("before"))
+    )
+    periods = changes.withColumn("known_to", F.lead("fetched_at").over(in_order)).where(F.col("candle").isNotNull())
+    return periods.select(
+        "company",
+        day_start_epoch(F.col("ds")).alias("timestamp"),
+        F.col("fetched_at").alias("known_from"),
+        "known_to",
+        "candle.*",
+    )
+
+
 __all__ = [
     "REQUIRED_KEYS",
     "OUTCOMES",
@@ -142,6 +169,7 @@ __all__ = [
     "candle_values",
     "quarantined",
     "candle_rows",
+    "known_periods",
     "response_audit",
     "revisions",
 ]

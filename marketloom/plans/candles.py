@@ -63,6 +63,11 @@ def candle_revisions(spark: SparkSession, tables: str) -> DataFrame:
     return candles.revisions(_landed(spark, tables))
 
 
+def candle_history_as_known(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each landed candle with the time it was known, for experiments on past knowledge."""
+    return candles.known_periods(_landed(spark, tables))
+
+
 def missing_candle_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Candle requests over the landed range that have no landed row at all."""
     landed = _landed(spark, tables)

@@ -17,6 +17,7 @@ TABLE_SCHEMAS = {
     "candle_responses": schemas.LANDED_RESPONSES,
     "sentiment_responses": schemas.LANDED_RESPONSES,
     "social_sentiments": schemas.SOCIAL_SENTIMENTS,
+    "sentiment_archive": schemas.SOCIAL_SENTIMENTS,
     "trade_frames": schemas.TRADE_FRAMES,
     "realtime_prices": schemas.REALTIME_PRICES,
 }

@@ -12,6 +12,8 @@ is cut into files and in whatever order they land.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +74,13 @@ def combined_bars(partials: DataFrame) -> DataFrame:
 
 
 def write_batch_minutes(
-    batch: DataFrame, batch_id: int, watch: DataFrame, out_dir: str, lateness: int, threshold: float | None
+    batch: DataFrame,
+    batch_id: int,
+    watch: DataFrame,
+    out_dir: str,
+    lateness: int,
+    threshold: float | None,
+    follow: Callable[..., None] | None = None,
 ) -> None:
     """Add one micro-batch to the stored bars and late trades, and revise the alerts it touches."""
     spark = batch.sparkSession
@@ -93,6 +101,8 @@ def write_batch_minutes(
         if threshold is not None:
             closed = [closed_to(latest_arrival(spark, seen_path, b), lateness) for b in (batch_id, batch_id + 1)]
             revise_alerts(spark, bars_path, alerts_path, batch_id, own, hours, *closed, threshold)
+            if follow is not None:
+                follow(spark, out_dir, batch_id, own, *closed)
         own.unpersist()
         ticks.unpersist()
         merge_parts(spark, bars_path, PARTIAL_BARS, hours, batch_id, combined_bars)
@@ -200,17 +210,20 @@ def run_minute_bars_stream(
     lateness: int = LATENESS,
     threshold: float | None = None,
     trigger: dict | None = None,
+    follow: Callable[..., None] | None = None,
 ):
     """Start the one-minute bar stream; returns the query.
 
     ``lateness`` is the allowance in seconds.  With a ``threshold``, it also keeps alerts on
     bars whose close differs from the previous one by at least that share.  Read the
     tables in ``out_dir`` with :func:`minute_bars`, :func:`late_trades` and :func:`price_alerts`.
+    ``follow`` is called once a batch has revised the alerts, with the session, ``out_dir``, the
+    batch's number and partial bars, and the ends of the last closed minute before and after it.
     """
     watch = watch.persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_minutes(batch, batch_id, watch, out_dir, lateness, threshold)
+        write_batch_minutes(batch, batch_id, watch, out_dir, lateness, threshold, follow)
 
     return start_stream(frames, handle, out_dir, trigger)
 
