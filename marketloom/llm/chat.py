@@ -12,16 +12,20 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marketloom.llm.word_encoder import word_encoder
+
 BEGIN, END = "<|turn|>", "<|end|>\n"
 #: Characters that the template adds to a turn.
 MARKS = len(BEGIN) + 1 + len(END)
 #: Turns whose lengths are summed together; windows do not reach over the edge of such a block.
 BLOCK_TURNS = 1024
+TURNS_AT_ONCE = 500
 
 
 def escape(text: Column) -> Column:
@@ -42,10 +46,26 @@ def _unescape_role(role: Column) -> Column:
     return unescape(F.replace(role, F.lit("\\n"), F.lit("\n")))
 
 
+def token_count(tokenizer_file: str, text: Column) -> Column:
+    """How many tokens a text has."""
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = word_encoder(tokenizer_file)
+        for texts in batches:
+            sizes: list[int] = []
+            for i in range(0, len(texts), TURNS_AT_ONCE):
+                sizes += [len(ids) // 4 for ids in encoder.encode(texts.iloc[i : i + TURNS_AT_ONCE])]
+            yield pd.Series(sizes, dtype="int64")
+
+    return count(text)
+
+
 def format_conversations(
     turns: DataFrame,
-    budget: int = 16_000,
-    history: int = 2_000,
+    tokenizer_file: str | None = None,
+    budget: int = 2048,
+    history: int = 256,
     history_turns: int = 2,
     target_role: str = "assistant",
 ) -> DataFrame:
@@ -58,11 +78,11 @@ def format_conversations(
     windows hold already.  ``targets`` are the code points to train on, as
     ``(start, length)`` in ``text``: the new texts of ``target_role``.
 
-    Sizes are in characters.  The running total of turn lengths chooses the
-    windows: new turns that begin in the same half budget share one.  A turn of
+    Sizes are in tokens of ``tokenizer_file``, marks included, or in characters
+    without one.  The running total of turn sizes chooses the windows: new turns that begin in the same half budget share one.  A turn of
     over half the budget gets a window of its own; turns are never cut.  Up to
     ``history_turns`` turns before a window are repeated as long as they
-    take at most ``history`` characters, and so is the system turn; these come
+    take at most ``history``, and so is the system turn; these come
     on top of the budget.  Each block of 1024 turns is summed by itself, so a
     conversation of any length is spread over tasks.
     """
@@ -74,6 +94,8 @@ def format_conversations(
         escape(F.coalesce("text", F.lit(""))).alias("text"),
     ).withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
     size = F.length("role") + F.length("text") + MARKS
+    if tokenizer_file:
+        size = token_count(tokenizer_file, _formatted({"role": F.col("role"), "text": F.col("text")}))
 
     in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     summed = written.withColumn("size", size.cast("long")).select(
@@ -120,7 +142,7 @@ def format_conversations(
     )
 
 
-def _formatted(turn: Column) -> Column:
+def _formatted(turn: Column | dict[str, Column]) -> Column:
     return F.concat(F.lit(BEGIN), turn["role"], F.lit("\n"), turn["text"], F.lit(END))
 
 
@@ -189,7 +211,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
 def conversation_digests(turns: DataFrame, **sizes) -> DataFrame:
     """What each conversation's windows read back as, in counts and digests.
 
-    ``sizes`` are those of :func:`format_conversations`.  The windows of a
+    ``sizes`` are the settings of :func:`format_conversations`.  The windows of a
     conversation pass through one task in order, and the digests are updated
     window by window, so a conversation may be larger than memory.
     """

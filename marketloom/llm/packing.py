@@ -41,7 +41,7 @@ class Capacity:
     tokens: int = 2048
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.2, 0.2)
     fit: str = "norm"
 
     def vector(self) -> np.ndarray:

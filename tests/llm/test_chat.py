@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
+from marketloom.llm import queries
 from marketloom.llm.chat import conversation_digests, format_conversations, read_windows
+from marketloom.llm.word_encoder import word_encoder
 
 COLUMNS = "conv_id long, turn int, role string, text string"
 
@@ -71,3 +73,18 @@ def test_windows_keep_the_system_turn_and_their_budget(spark):
 
 def test_no_conversations(spark):
     assert format_conversations(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_stored_conversations_outgrow_a_token_window(spark, corpus):
+    """Long stored conversations take several windows, with history; no window is over its token limits."""
+    path = queries.tokenizer_path("byte_bpe_50k.json")
+    turns = spark.read.parquet(f"{corpus}/conversations.parquet")
+    windows = format_conversations(turns, path, budget=1024, history=128).collect()
+    encoder = word_encoder(path)
+    later = [w for w in windows if w["window"] > 1]
+    assert later and any(w["n_repeated"] for w in later)
+    system = max(len(encoder.encode([t["text"]])[0]) // 4 for t in turns.where("role = 'system'").collect() + [{"text": ""}])
+    for w in windows:
+        tokens = len(encoder.encode([w["text"]])[0]) // 4
+        if w["text"].count("<|turn|>") - w["n_repeated"] > 1:
+            assert tokens <= 1024 + 128 + system + 20
