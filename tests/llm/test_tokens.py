@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -131,3 +132,14 @@ def test_every_capacity_holds(fit):
 def test_best_fit_fills_the_fullest():
     sequence, offset = packing.best_fit(np.array([70, 60, 40, 30]), packing.Capacity(100))
     assert sequence.tolist() == [0, 1, 1, 0] and offset.tolist() == [0, 0, 60, 70]
+
+
+def test_documents_and_attention_decide_between_sequences(data_dir):
+    """On stored documents, the other capacities change the choice of sequence but cost none."""
+    texts = pq.read_table(f"{data_dir}/sf0.01/documents.parquet").column("text").to_pylist()
+    lengths = [min(2048, 1 + len(t or "") // 4) for t in texts]
+    lengths = np.array(sorted(lengths, reverse=True))
+    weighed, _ = packing.best_fit(lengths, packing.Capacity())
+    plain, _ = packing.best_fit(lengths, packing.Capacity(weights=(1.0, 0.0, 0.0)))
+    assert (weighed != plain).any()
+    assert weighed.max() <= plain.max()
