@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from marketloom.llm import packing, queries, token_files
-from marketloom.llm.word_encoder import word_encoder
+from marketloom.llm.word_encoder import WordEncoder, word_encoder
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,25 @@ def test_words_give_the_ids_of_whole_texts(texts):
         assert np.frombuffer(got, "<u4").tolist() == ids_of(plain, text)[:-1]
 
 
+def test_a_repeated_word_is_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    encoder = WordEncoder(queries.tokenizer_path("byte_bpe_50k.json"))
+    encoder._known = known = Counted()
+    first, second = encoder.encode(["one two " * 500 + "end", "two one"])
+    assert len(first) > len(second) > 0
+    assert known.lookups <= 2 * len({"\none", "\ntwo", "one", "two", "end"})
+
+
 def test_token_files_of_stored_documents(spark, corpus, corpus_texts, tokenizer):
     got = {r["doc_id"]: tuple(r)[1:] for r in queries.documents_from_token_files(spark, corpus).collect()}
     start, expected = 0, {}
